@@ -1,0 +1,16 @@
+"""Reducing repeated deliveries of a record to one version per key."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_by_key(df: DataFrame, key: str, rank: list[Column], cols: list[str]) -> DataFrame:
+    """One row per `key`: the row with the greatest `rank` tuple (NULLs lowest), then the
+    greatest `cols` tuple in binary order. Runs as a partial plus final aggregation, so a hot
+    key is combined map-side instead of landing whole in one task.
+    """
+    ranked = F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)], *[F.col(c) for c in cols])
+    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
