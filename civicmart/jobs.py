@@ -248,3 +248,82 @@ def load_report(spark, tables_dir):
     folder = warehouse.read_pointer(spark, root)["folder"]
     report.write.parquet(os.path.join(folder, "_load_report"))
     return spark.read.parquet(os.path.join(folder, "_load_report"))
+
+
+# --- landed response pages -------------------------------------------------------------------
+
+def parse_request_records(spark, tables_dir):
+    from civicmart.sources.records import parse_request_records as parse
+
+    return parse(tables.batches(spark, tables_dir))
+
+
+def batch_validation_report(spark, tables_dir):
+    """Classify every page; broken pages are also written to a quarantine table for review."""
+    from civicmart.plans import batches as bt
+
+    out = fresh_dir(spark, "batch_quarantine")
+    b = tables.batches(spark, tables_dir)
+    bt.broken_pages(b).write.parquet(out)
+    return bt.batch_validation_report(b)
+
+
+def schema_drift_report(spark, tables_dir):
+    from civicmart.plans import batches as bt
+
+    return bt.schema_drift_report(tables.batches(spark, tables_dir))
+
+
+def fetch_window_audit(spark, tables_dir):
+    from civicmart.plans import batches as bt
+
+    return bt.fetch_window_audit(tables.batches(spark, tables_dir))
+
+
+def window_coverage_report(spark, tables_dir):
+    from civicmart.plans import batches as bt
+
+    return bt.window_coverage_report(tables.batches(spark, tables_dir))
+
+
+def ingest_request_window(spark, tables_dir):
+    from civicmart.plans import batches as bt
+
+    root = fresh_dir(spark, "request_history")
+    return bt.ingest_request_window(spark, tables.batches(spark, tables_dir), root)
+
+
+def history_with_batches(spark, tables_dir):
+    from civicmart.plans import batches as bt
+
+    landed = bt.latest_fetch_records(tables.batches(spark, tables_dir))
+    return bt.history_with_batches(tables.requests(spark, tables_dir), landed)
+
+
+def upsert_current_requests(spark, tables_dir):
+    """Merge the latest fetches into the current-request table; write and return the new version."""
+    from civicmart.plans import batches as bt
+
+    out = fresh_dir(spark, "current_requests")
+    current = _current(spark, tables_dir).drop("versions")
+    merged = bt.upsert_current_requests(current, bt.latest_fetch_records(tables.batches(spark, tables_dir)))
+    merged.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def request_status_history(spark, tables_dir):
+    from civicmart.plans import batches as bt
+
+    return bt.request_status_history(tables.batches(spark, tables_dir))
+
+
+def incremental_fact_refresh(spark, tables_dir):
+    """Fold the latest fetches into the history, republish all seven tables, return the fact."""
+    from civicmart.plans import batches as bt
+
+    landed = bt.latest_fetch_records(tables.batches(spark, tables_dir))
+    rows = bt.history_with_batches(tables.requests(spark, tables_dir), landed)
+    root = fresh_dir(spark, "warehouse")
+    wh = warehouse.build_warehouse(rows, tables.income_staging(spark, tables_dir))
+    warehouse.publish_warehouse(spark, wh, root)
+    return warehouse.read_published(spark, root)["fact_table"]
