@@ -327,3 +327,38 @@ def incremental_fact_refresh(spark, tables_dir):
     wh = warehouse.build_warehouse(rows, tables.income_staging(spark, tables_dir))
     warehouse.publish_warehouse(spark, wh, root)
     return warehouse.read_published(spark, root)["fact_table"]
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    root = fresh_dir(spark, name)
+    return os.path.join(root, "table"), os.path.join(root, "_checkpoint")
+
+
+def stream_ingest_batches(spark, tables_dir):
+    from civicmart.streaming import pages
+
+    out, ck = _stream_dirs(spark, "stream_ingest_batches")
+    return pages.stream_ingest_batches(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
+
+
+def stream_daily_counts(spark, tables_dir):
+    from civicmart.streaming import pages
+
+    out, ck = _stream_dirs(spark, "stream_daily_counts")
+    return pages.stream_daily_counts(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
+
+
+def stream_latest_request_state(spark, tables_dir):
+    from civicmart.streaming import pages
+
+    out, ck = _stream_dirs(spark, "stream_latest_request_state")
+    return pages.stream_latest_request_state(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
+
+
+def stream_landing_lag(spark, tables_dir):
+    from civicmart.streaming import pages
+
+    out, ck = _stream_dirs(spark, "stream_landing_lag")
+    return pages.stream_landing_lag(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
