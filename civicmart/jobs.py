@@ -362,3 +362,10 @@ def stream_landing_lag(spark, tables_dir):
 
     out, ck = _stream_dirs(spark, "stream_landing_lag")
     return pages.stream_landing_lag(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
+
+
+def export_history_csv(spark, tables_dir):
+    """Write the history as headed CSV into a new folder and return it read back by header name."""
+    from civicmart.sources.csv_io import export_history_csv as export
+
+    return export(spark, tables.requests(spark, tables_dir), os.path.join(fresh_dir(spark, "history_csv"), "csv"))
