@@ -369,3 +369,9 @@ def export_history_csv(spark, tables_dir):
     from civicmart.sources.csv_io import export_history_csv as export
 
     return export(spark, tables.requests(spark, tables_dir), os.path.join(fresh_dir(spark, "history_csv"), "csv"))
+
+
+def duplicate_report_clusters(spark, tables_dir):
+    from civicmart.plans.clusters import duplicate_report_clusters as clusters
+
+    return clusters(_current(spark, tables_dir))
