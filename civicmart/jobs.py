@@ -375,3 +375,29 @@ def duplicate_report_clusters(spark, tables_dir):
     from civicmart.plans.clusters import duplicate_report_clusters as clusters
 
     return clusters(_current(spark, tables_dir))
+
+
+# --- learning --------------------------------------------------------------------------------
+
+def predict_time_to_close(spark, tables_dir):
+    from civicmart.plans import models
+
+    return models.predict_time_to_close(_current(spark, tables_dir))
+
+
+def classify_complaint_type(spark, tables_dir):
+    from civicmart.plans import models
+
+    return models.classify_complaint_type(_current(spark, tables_dir))
+
+
+def geo_clusters(spark, tables_dir):
+    from civicmart.plans import models
+
+    return models.geo_clusters(_current(spark, tables_dir))
+
+
+def forecast_daily_volume(spark, tables_dir):
+    from civicmart.plans import models
+
+    return models.forecast_daily_volume(_current(spark, tables_dir))
