@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
-Each file `<job>.sql` beside this module is one statement over the input tables registered
-as views under their own names.
+Each `<job>.sql` file in this folder is one statement over the input tables registered as
+views under their own names (service_requests, request_batches, income_pages,
+income_staging).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ _HERE = os.path.dirname(__file__)
 
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> DuckDB SQL, one entry per .sql file in this folder."""
+    """Job name -> DuckDB SQL, one entry per .sql file beside the plan modules."""
     out = {}
     for name in sorted(os.listdir(_HERE)):
         if name.endswith(".sql"):

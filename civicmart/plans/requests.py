@@ -201,7 +201,7 @@ def closure_lag_histogram(current: DataFrame) -> DataFrame:
         closed_durations(current)
         .groupBy("agency", bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("requests"))
-        .select("agency", "bucket", (F.shiftleft(F.lit(1).cast("bigint"), F.col("bucket")) - 1).alias("lower_minutes"), "requests")
+        .select("agency", "bucket", F.expr("shiftleft(1L, bucket) - 1").alias("lower_minutes"), "requests")
     )
 
 
