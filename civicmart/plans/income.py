@@ -48,9 +48,9 @@ def _sectioned(pages: DataFrame, sections: dict = SECTIONS) -> DataFrame:
     )
 
 
-def stack_income_levels(pages: DataFrame) -> DataFrame:
+def stack_income_levels(pages: DataFrame, sections: dict = SECTIONS) -> DataFrame:
     """All three sections as one table; district labels only lose their code suffix."""
-    s = _sectioned(pages)
+    s = _sectioned(pages, sections)
     loc = (
         F.when(F.col("geo_level") == "zipcode", keep_suffix("location", 5))
         .when(F.col("geo_level") == "district", drop_suffix("location", 6))
@@ -63,13 +63,14 @@ def scrape_income_tables(
     pages: DataFrame,
     recodes: dict[str, str] = DISTRICT_RECODES,
     aliases: dict[str, str] = DISTRICT_ALIASES,
+    sections: dict = SECTIONS,
 ) -> DataFrame:
     """Cleaned borough, district and ZIP income rows of every stored ranking page.
 
     Districts lose their code suffix, are upper-cased and recoded, and the aliased names get
     an added copy. ZIP labels keep their last five characters. Money stays text.
     """
-    s = stack_income_levels(pages)
+    s = stack_income_levels(pages, sections)
     district = F.col("geo_level") == "district"
     cleaned = F.when(district, recode(F.upper("location"), recodes)).otherwise(F.col("location"))
     s = s.withColumn("location", cleaned)
