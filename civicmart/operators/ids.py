@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from civicmart.session import checkpoint_root, shuffle_partitions
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
+_TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def _partitions_for(df: DataFrame) -> int:
+    """Enough range partitions that each holds about 256 MB by the optimizer's size estimate,
+    and never fewer than the session's shuffle partitions."""
+    base = shuffle_partitions(df.sparkSession)
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    return max(base, min(-(-size // _TARGET_PARTITION_BYTES), 100_000))
 
 
 def number_small(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
@@ -31,7 +43,7 @@ def number_dense(df: DataFrame, name: str, order: list[Column], partitions: int
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or shuffle_partitions(spark)
+    n = partitions or _partitions_for(df)
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

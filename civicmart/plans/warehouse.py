@@ -290,3 +290,26 @@ def refresh_warehouse(spark: SparkSession, requests: DataFrame, staging: DataFra
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def conform(df: DataFrame, table: str, widths: dict[str, int] | None = None) -> DataFrame:
+    """Cast and order `df`'s columns to the fixed schema of warehouse `table`, cutting text
+    columns to `widths` where given; values that do not cast become NULL."""
+    from civicmart.schemas import WAREHOUSE_SCHEMAS
+
+    schema = WAREHOUSE_SCHEMAS[table]
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name).try_cast(field.dataType)
+        if widths and field.name in widths:
+            c = cut(c, widths[field.name])
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def create_warehouse(spark: SparkSession, root: str) -> str:
+    """Publish an empty warehouse: the seven tables with their fixed schemas and no rows."""
+    from civicmart.schemas import WAREHOUSE_SCHEMAS
+
+    empty = {name: spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]) for name in WAREHOUSE_TABLES}
+    return publish_warehouse(spark, Warehouse(empty), root)

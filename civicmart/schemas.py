@@ -80,3 +80,32 @@ FACT_SCHEMA = StructType(
 AGENCY_CODE_WIDTH = 5
 NAME_WIDTH = 20
 TEXT_WIDTH = 200
+
+# Fixed schemas of the seven warehouse tables.
+WAREHOUSE_SCHEMAS = {
+    "dim_date": StructType(
+        [StructField("date_id", LongType()), StructField("date_string", StringType())]
+        + [StructField(c, IntegerType()) for c in ("date_year", "date_month", "date_day", "date_quarter", "date_weekday", "date_week")]
+    ),
+    "dim_agency": StructType(
+        [StructField("agency_id", LongType()), StructField("agency_code", StringType()), StructField("agency_name", StringType())]
+    ),
+    "dim_incident": StructType(
+        [StructField("incident_id", LongType())]
+        + [StructField(c, StringType()) for c in ("complaint_type", "descriptor", "description", "borough", "district", "zip_code", "latitude", "longitude")]
+    ),
+    "dim_income_borough": StructType(
+        [StructField("borough_id", LongType()), StructField("borough_name", StringType()), StructField("median_income", StringType())]
+    ),
+    "dim_income_district": StructType(
+        [StructField("district_id", LongType()), StructField("district_name", StringType()), StructField("median_income", StringType())]
+    ),
+    "dim_income_zipcode": StructType(
+        [StructField("zipcode_id", LongType()), StructField("zipcode", StringType()), StructField("median_income", StringType())]
+    ),
+    "fact_table": FACT_SCHEMA,
+}
+
+STAGING_SCHEMA = StructType(
+    [StructField("source_file", StringType())] + [StructField(f"col{i}", StringType()) for i in range(5)]
+)

@@ -131,3 +131,38 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     expected = df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in REQUEST_COLUMNS])
     assert back.count() == df.count()
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_create_warehouse_publishes_empty_fixed_schemas(spark):
+    from civicmart.plans.warehouse import create_warehouse
+    from civicmart.schemas import WAREHOUSE_SCHEMAS
+
+    root = _scratch()
+    create_warehouse(spark, root)
+    wh = read_published(spark, root)
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        assert wh[name].count() == 0
+        assert [f.name for f in wh[name].schema.fields] == [f.name for f in schema.fields]
+
+
+def test_load_staging_round_trip_feeds_the_income_repair(spark, odd):
+    from civicmart.plans.income import repair_income_staging
+    from civicmart.sources.csv_io import load_staging, write_csv
+
+    root = _scratch()
+    reqs = spark.read.parquet(os.path.join(odd, "service_requests.parquet")).select(*REQUEST_COLUMNS)
+    write_csv(reqs, os.path.join(root, "history"))
+    staged = spark.read.parquet(os.path.join(odd, "income_staging.parquet"))
+    paths = {}
+    for frag in ("boroughs", "districts", "zipcodes"):
+        part = staged.filter(F.col("source_file").contains(frag)).select("col0", "col1", "col2", "col3", "col4")
+        (part.write.option("header", False).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(root, frag)))
+        paths[f"{frag}_median_income.csv"] = os.path.join(root, frag)
+    loaded = load_staging(spark, os.path.join(root, "history"), paths, os.path.join(root, "staging"))
+    assert loaded["service_requests"].count() == reqs.count()
+    repaired = repair_income_staging(loaded["income_staging"])
+    expected = repair_income_staging(staged)
+    norm = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in repaired.columns]
+    assert repaired.select(*norm).exceptAll(expected.select(*norm)).count() == 0
+    assert repaired.count() == expected.count()
