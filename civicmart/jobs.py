@@ -318,52 +318,18 @@ def request_status_history(spark, tables_dir):
 
 
 def incremental_fact_refresh(spark, tables_dir):
-    """Fold the latest fetches into the history, republish all seven tables, return the fact."""
-    from civicmart.plans import batches as bt
+    """Publish a warehouse with its state from the history, then bring it up to date with the
+    latest fetches by merging only the landed records into the state; return the new fact."""
+    from civicmart.plans import batches as bt, incremental
 
-    landed = bt.latest_fetch_records(tables.batches(spark, tables_dir))
-    rows = bt.history_with_batches(tables.requests(spark, tables_dir), landed)
     root = fresh_dir(spark, "warehouse")
-    wh = warehouse.build_warehouse(rows, tables.income_staging(spark, tables_dir))
-    warehouse.publish_warehouse(spark, wh, root)
+    staging = tables.income_staging(spark, tables_dir)
+    incremental.full_refresh_with_state(spark, tables.requests(spark, tables_dir), staging, root)
+    landed = bt.latest_fetch_records(tables.batches(spark, tables_dir))
+    incremental.incremental_refresh(spark, root, landed, staging)
     return warehouse.read_published(spark, root)["fact_table"]
 
 
-# --- streaming -------------------------------------------------------------------------------
-
-def _stream_dirs(spark, name):
-    root = fresh_dir(spark, name)
-    return os.path.join(root, "table"), os.path.join(root, "_checkpoint")
-
-
-def stream_ingest_batches(spark, tables_dir):
-    from civicmart.streaming import pages
-
-    out, ck = _stream_dirs(spark, "stream_ingest_batches")
-    return pages.stream_ingest_batches(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
-
-
-def stream_daily_counts(spark, tables_dir):
-    from civicmart.streaming import pages
-
-    out, ck = _stream_dirs(spark, "stream_daily_counts")
-    return pages.stream_daily_counts(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
-
-
-def stream_latest_request_state(spark, tables_dir):
-    from civicmart.streaming import pages
-
-    out, ck = _stream_dirs(spark, "stream_latest_request_state")
-    return pages.stream_latest_request_state(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
-
-
-def stream_landing_lag(spark, tables_dir):
-    from civicmart.streaming import pages
-
-    out, ck = _stream_dirs(spark, "stream_landing_lag")
-    return pages.stream_landing_lag(spark, tables.table_path(tables_dir, "request_batches"), out, ck)
-
-
 def export_history_csv(spark, tables_dir):
     """Write the history as headed CSV into a new folder and return it read back by header name."""
     from civicmart.sources.csv_io import export_history_csv as export

@@ -20,13 +20,17 @@ _TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 def _partitions_for(df: DataFrame) -> int:
     """Enough range partitions that each holds about 256 MB by the optimizer's size estimate,
-    and never fewer than the session's shuffle partitions."""
+    and never fewer than the session's shuffle partitions. Plans without size statistics
+    (for example checkpointed data, reported as the default size) keep the session value."""
     base = shuffle_partitions(df.sparkSession)
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str((1 << 63) - 1)))
     except Exception:
         return base
-    return max(base, min(-(-size // _TARGET_PARTITION_BYTES), 100_000))
+    if size >= unknown or size >= (1 << 60):
+        return base
+    return max(base, min(-(-size // _TARGET_PARTITION_BYTES), 20_000))
 
 
 def number_small(df: DataFrame, name: str, order: list[Column]) -> DataFrame:

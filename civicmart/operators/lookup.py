@@ -49,3 +49,23 @@ def lookup_ids(
         out_col,
         F.when(is_blank(source_col), F.lit(-1).cast("bigint")).otherwise(F.col(ids).cast("bigint")),
     ).drop(key, ids)
+
+
+def lookup_folded(
+    facts: DataFrame,
+    key_col: str,
+    blank_col: str,
+    dim: DataFrame,
+    dim_col: str,
+    dim_id: str,
+    out_col: str,
+) -> DataFrame:
+    """As `lookup_ids`, for facts that already carry the folded key and the blank flag."""
+    ids = f"_id_{out_col}"
+    side = broadcast_if_small(
+        dim.select(fold_key(F.col(dim_col)).alias(key_col), F.col(dim_id).alias(ids)).filter(F.col(key_col).isNotNull())
+    )
+    joined = facts.join(side, key_col, "left")
+    return joined.withColumn(
+        out_col, F.when(F.col(blank_col), F.lit(-1).cast("bigint")).otherwise(F.col(ids).cast("bigint"))
+    ).drop(ids)

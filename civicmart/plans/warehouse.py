@@ -47,8 +47,12 @@ def _nf(c: str):
 
 def dim_date(requests: DataFrame) -> DataFrame:
     """One row per observed creation day, plus a row of NULLs when some creation date does not parse."""
-    days = requests.select(F.to_date(parse_ts("created_date")).alias("_d")).distinct()
-    numbered = number_small(days, "date_id", [_nf("_d")])
+    return dim_date_from_days(requests.select(F.to_date(parse_ts("created_date")).alias("_d")))
+
+
+def dim_date_from_days(days: DataFrame) -> DataFrame:
+    """The date dimension over a one-column (`_d`, DATE) table of creation days, NULL included."""
+    numbered = number_small(days.distinct(), "date_id", [_nf("_d")])
     d = F.col("_d")
     return numbered.select(
         "date_id",
@@ -105,17 +109,26 @@ _INCIDENT_ATTRS = [
 ]
 
 
-def dim_incident(requests: DataFrame, width: int | None = TEXT_WIDTH) -> DataFrame:
-    """One row per request number that reads as an integer: its latest-closed version, cut to width."""
+def latest_incidents(requests: DataFrame) -> DataFrame:
+    """(incident_id, _b): per integer request number, its latest-closed version as a struct.
+
+    Taking the maximum is associative, so this table can be merged with newer rows later.
+    """
     keyed = requests.select(
         reads_as_long("unique_key").alias("incident_id"),
         parse_ts("closed_date").alias("_closed"),
         *[F.col(src) for src, _ in _INCIDENT_ATTRS],
     ).filter(F.col("incident_id").isNotNull())
-    best = keyed.groupBy("incident_id").agg(
-        F.max(F.struct("_closed", *[F.col(src) for src, _ in _INCIDENT_ATTRS])).alias("_b")
-    )
-    return best.select("incident_id", *[cut(F.col(f"_b.{src}"), width).alias(dst) for src, dst in _INCIDENT_ATTRS])
+    return keyed.groupBy("incident_id").agg(F.max(F.struct("_closed", *[F.col(src) for src, _ in _INCIDENT_ATTRS])).alias("_b"))
+
+
+def dim_incident_from_latest(latest: DataFrame, width: int | None = TEXT_WIDTH) -> DataFrame:
+    return latest.select("incident_id", *[cut(F.col(f"_b.{src}"), width).alias(dst) for src, dst in _INCIDENT_ATTRS])
+
+
+def dim_incident(requests: DataFrame, width: int | None = TEXT_WIDTH) -> DataFrame:
+    """One row per request number that reads as an integer: its latest-closed version, cut to width."""
+    return dim_incident_from_latest(latest_incidents(requests), width)
 
 
 def incident_key_stats(requests: DataFrame) -> DataFrame:
@@ -166,7 +179,11 @@ def fact_rows(requests: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def fact_table(requests: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per distinct six-key tuple, minutes from its latest-closed row, dense case_key by the keys."""
-    rows = fact_rows(requests, dims)
+    return number_fact(fact_rows(requests, dims))
+
+
+def number_fact(rows: DataFrame) -> DataFrame:
+    """Group keyed rows (six keys, `_closed`, `_minutes`) to one row per tuple and number them."""
     grouped = rows.groupBy(*FACT_KEYS).agg(F.max(F.struct("_closed", "_minutes")).alias("_b")).select(
         *FACT_KEYS, F.col("_b._minutes").cast("int").alias("time_to_close_min")
     )
