@@ -25,7 +25,7 @@ from civicmart.functions import fold_key, is_blank, minutes_between, parse_ts, r
 from civicmart.operators.lookup import broadcast_if_small, lookup_folded
 from civicmart.operators.members import distinct_folded
 from civicmart.plans import warehouse as wh
-from civicmart.schemas import AGENCY_CODE_WIDTH, TEXT_WIDTH, WAREHOUSE_TABLES
+from civicmart.schemas import AGENCY_CODE_WIDTH, TEXT_WIDTH
 from civicmart.session import checkpoint_root
 
 STATE_TABLES = ["fact_base", "agency_pairs", "incident_latest"]
@@ -138,6 +138,3 @@ def incremental_refresh(spark: SparkSession, root: str, records: DataFrame, stag
     state = merge_state(read_state(spark, root), records)
     return wh.publish_warehouse(spark, warehouse_from_state(state, staging), root, extra=_state_tables(state))
 
-
-__all__ = ["STATE_TABLES", "build_state", "merge_state", "warehouse_from_state", "full_refresh_with_state",
-           "incremental_refresh", "read_state", "WAREHOUSE_TABLES"]

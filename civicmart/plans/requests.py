@@ -19,7 +19,6 @@ from civicmart.functions import (
     reads_as_long,
     week_start,
 )
-from civicmart.operators.versions import latest_by_key
 from civicmart.schemas import REQUEST_COLUMNS
 
 

@@ -63,6 +63,7 @@ def test_stream_daily_counts_restart_does_not_double_count(spark, landing):
     streams.stream_daily_counts(spark, land + "/*", table, ck)
     got = streams.stream_daily_counts(spark, land + "/*", table, ck)
     one_shot = streams.stream_daily_counts(spark, os.path.join(root, "landing", "*"), os.path.join(root, "t2"), os.path.join(root, "ck2"))
+
     def rows(df):
         return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
@@ -102,7 +103,8 @@ def test_ingest_rerun_replaces_only_its_windows(spark, odd):
     windows = [r.window_start for r in b.select("window_start").distinct().orderBy("window_start").limit(2).collect()]
     again = bt.ingest_request_window(spark, b.filter(F.col("window_start").isin(windows)), root)
     assert again.count() == first
-    assert os.path.isdir(os.path.join(root, "_quarantine")) or True
+    feeds = sorted(d for d in os.listdir(os.path.join(root, "history")) if d.startswith("feed_id="))
+    assert feeds and all(any(w.startswith("window_id=") for w in os.listdir(os.path.join(root, "history", f))) for f in feeds)
 
 
 def test_upsert_is_idempotent(spark, odd):
