@@ -60,6 +60,10 @@ def resolution_percentiles_by_agency(spark, tables_dir):
     return rq.resolution_percentiles_by_agency(_current(spark, tables_dir))
 
 
+def monthly_resolution_by_agency(spark, tables_dir):
+    return rq.monthly_resolution_by_agency(_current(spark, tables_dir))
+
+
 def approx_resolution_percentiles(spark, tables_dir):
     return rq.approx_resolution_percentiles(_current(spark, tables_dir))
 

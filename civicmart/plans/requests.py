@@ -348,3 +348,20 @@ def cap_window_rows(requests: DataFrame, start: str, end: str, n: int = 10000) -
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "rank", *REQUEST_COLUMNS
     )
+
+
+def monthly_resolution_by_agency(current: DataFrame) -> DataFrame:
+    """Per agency and creation month: closed requests, exact nearest-rank median and 90th
+    percentile minutes to close, and mean minutes. Durations are counted per distinct
+    (agency, month, minutes) first, so ranking walks distinct values only."""
+    closed = closed_durations(current).select("agency", month_start("created").alias("month"), "minutes")
+    counts = closed.groupBy("agency", "month", "minutes").agg(F.count(F.lit(1)).alias("_cnt"))
+    group = Window.partitionBy("agency", "month")
+    running = group.orderBy("minutes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_cum", F.sum("_cnt").over(running)).withColumn("_n", F.sum("_cnt").over(group))
+    return ranked.groupBy("agency", "month").agg(
+        F.max("_n").cast("bigint").alias("closed"),
+        F.min(F.when(F.col("_cum") >= _ceil_rank(F.col("_n"), 50), F.col("minutes"))).cast("bigint").alias("p50"),
+        F.min(F.when(F.col("_cum") >= _ceil_rank(F.col("_n"), 90), F.col("minutes"))).cast("bigint").alias("p90"),
+        (F.sum(F.col("minutes") * F.col("_cnt")) / F.sum("_cnt")).cast("double").alias("mean_minutes"),
+    )
