@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.llm import mixing, personal, quality, secrets
+from civicmart.llm import bpe, embeddings, language, mixing, ngram_join, personal, quality, secrets
 from civicmart.sources.tables import load
 
 
@@ -41,3 +41,24 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         .repartitionByRange("position", "doc_id")
         .sortWithinPartitions("position", "doc_id")
     )
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of near-duplicate texts."""
+    return ngram_join.similar_documents(load(spark, tables_dir, "documents"))
+
+
+def round_trip_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token count, and hashes of its token ids and of the text decoded from them."""
+    return bpe.digest(load(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def link_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's links and component among the embeddings of its label."""
+    return embeddings.near_duplicates(load(spark, tables_dir, "embeddings"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from the labelled documents not held out."""
+    found = language.identify(load(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
