@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.llm import bpe, embeddings, language, mixing, ngram_join, personal, quality, secrets
+from civicmart.llm import bpe, embeddings, language, lines, mixing, ngram_join, personal, quality, secrets
 from civicmart.sources.tables import load
 
 
@@ -62,3 +62,9 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's predicted language, learned from the labelled documents not held out."""
     found = language.identify(load(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier line exactly or nearly."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.deduplicate(docs).select("doc_id", "n_lines", "n_removed", "text")

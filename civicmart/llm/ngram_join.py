@@ -76,6 +76,19 @@ def _verified(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(one, "src").join(other, "dst").filter(100 * common >= PERCENT * (both - common)).select("src", "dst")
 
 
+def _merged(final: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """`final` (key, root) after joining the components that links connect, and the number of
+    pairs of components that they connect."""
+    root = lambda end, name: final.select(F.col("key").alias(end), F.col("root").alias(name))
+    bridges = links.join(root("src", "a"), "src").join(root("dst", "b"), "dst").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint(eager=True)
+    n = bridges.count()
+    if not n:
+        return final, 0
+    ends = bridges.select(F.col("src").alias("id")).union(bridges.select("dst")).distinct()
+    joined = connected_components(ends, bridges).select(F.col("id").alias("root"), F.col("component").alias("_new"))
+    return final.join(joined, "root", "left").select("key", F.coalesce("_new", "root").alias("root")).checkpoint(eager=True), n
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
 
@@ -104,18 +117,28 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     linked = grouped.select(F.col("key").alias("id")).distinct()
     parts = connected_components(linked, links).withColumnRenamed("id", "key")
 
-    placed = grouped.select("g", "key", "n").join(parts, "key")
-    mixed_groups = placed.groupBy("g").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("g")
-    left = placed.join(mixed_groups, "g").select("g", "key", "n", "component").checkpoint(eager=True)
-    right = left.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("component").alias("other"))
-    across = left.join(right, "g").filter((F.col("component") < F.col("other")) & _sizes_fit(F.col("n"), F.col("m")))
-    more = _verified(across.select(F.col("key").alias("src"), "dst").distinct(), items)
-    names = more.join(parts.select(F.col("key").alias("src"), F.col("component").alias("a")), "src").join(
-        parts.select(F.col("key").alias("dst"), F.col("component").alias("b")), "dst"
-    )
-    bridges = names.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint(eager=True)
-    joined = connected_components(parts.select(F.col("component").alias("id")).distinct(), bridges)
-    final = parts.join(joined.select(F.col("id").alias("component"), F.col("component").alias("root")), "component").select("key", "root")
+    final = parts.select("key", F.col("component").alias("root"))
+    turn, merged = 0, 1
+    while True:
+        # Only groups that still hold several components matter, and only links across them.
+        placed = grouped.select("g", "key", "n").join(final, "key")
+        undecided = placed.groupBy("g").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x < y").select("g")
+        left = placed.join(undecided, "g").select("g", "key", "n", "root").checkpoint(eager=True)
+        counts = left.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m")).groupBy("g").agg(F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"))
+        members, pairs = counts.agg(F.sum("m"), F.sum((F.col("m") * F.col("m") - F.col("same")) / 2)).first()
+        if not members:
+            break
+        if not merged or pairs <= 2 * members:
+            right = left.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("root").alias("other"))
+            across = left.join(right, "g").filter((F.col("root") < F.col("other")) & _sizes_fit(F.col("n"), F.col("m"))).select(F.col("key").alias("src"), "dst")
+            final, _ = _merged(final, _verified(across.distinct(), items))
+            break
+        # Another member of each group, in a new order, is compared with the other components.
+        hubs = left.groupBy("g").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "n", "root")).alias("hub"))
+        tries = left.join(hubs, "g").filter((F.col("root") != F.col("hub.root")) & _sizes_fit(F.col("n"), F.col("hub.n")))
+        tries = tries.select(F.least("key", "hub.key").alias("src"), F.greatest("key", "hub.key").alias("dst")).distinct()
+        final, merged = _merged(final, _verified(tries, items))
+        turn += 1
 
     homes = nodes.join(final, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = homes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
