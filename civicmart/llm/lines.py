@@ -17,7 +17,7 @@ from civicmart.session import checkpoint_root
 
 PERCENT = 80  # Jaccard similarity of the lines' character shingles
 WIDTH = 6  # characters of a shingle
-BANDS, ROWS = 12, 2  # 1 in 200,000 pairs at 80 % is missed, and fewer of the more similar ones
+BANDS, ROWS = 8, 2  # 1 in 3,500 pairs at 80 % is missed, and fewer of the more similar ones
 AT_WORDS = rf"(?s)(?<![^\x20\t])(?=([^\x20\t].{{0,{WIDTH - 1}}}))"
 EVERYWHERE = rf"(?s)(?=(.{{{WIDTH}}}))"
 LEAST_CHARS = 20  # shorter lines are compared whole only
@@ -29,8 +29,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _minima() -> list[Column]:
-    """The bands' hashes: each joins minima over the shingles under ROWS hash functions."""
-    return [F.min(F.xxhash64("s", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    """The smallest of the shingles' hashes `h` in several orders, the upper half of each.
+
+    A hash is random already, so combining it with a mask by exclusive or reorders all hashes.
+    Multiples of the golden ratio spread the masks evenly."""
+    masks = [(0x9E3779B97F4A7C15 * (i + 1)) % (1 << 64) - (1 << 63) for i in range(BANDS * ROWS)]
+    return [F.shiftright(F.min(F.col("h").bitwiseXOR(F.lit(m))), 32).cast("int").alias(f"m{i}") for i, m in enumerate(masks)]
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -42,17 +46,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line_no")
     distinct = lines.groupBy(key.alias("key")).agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     shingles = lines.filter(F.length("line") >= LEAST_CHARS).select(key.alias("key"), F.explode(F.regexp_extract_all("line", F.lit(AT_WORDS), F.lit(1))).alias("s"))
+    shingles = shingles.select("key", F.xxhash64("s").alias("h"))
     signatures = shingles.groupBy("key").agg(*_minima())
     band = lambda b: F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)])
-    members = signatures.select("key", F.explode(F.array(*[band(b) for b in range(BANDS)])).alias("g")).checkpoint(eager=True)
+    members = signatures.select("key", F.explode(F.array(*[band(b) for b in range(BANDS)])).alias("g")).repartition("g")
     ends = members.groupBy("g").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
     near = members.join(ends, "g")
     hub = lambda end: near.filter(F.col("key") != F.col(end)).select(F.least("key", end).alias("src"), F.greatest("key", end).alias("dst"))
     pairs = hub("lo").union(hub("hi")).distinct().checkpoint(eager=True)
     needed = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct().join(distinct, "key").select("key", "place.*")
     texts = lines.join(needed, ["doc_id", "line_no"]).filter(key == F.col("key"))
-    items = texts.select("key", F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(EVERYWHERE), F.lit(1)), lambda s: F.xxhash64(s))).alias("items")).dropDuplicates(["key"]).checkpoint(eager=True)
-    both = pairs.join(items.select(F.col("key").alias("src"), F.col("items").alias("a")), "src").join(items.select(F.col("key").alias("dst"), F.col("items").alias("b")), "dst")
+    texts = texts.select("key", "line").dropDuplicates(["key"])
+    both = pairs.join(texts.select(F.col("key").alias("src"), F.col("line").alias("a")), "src").join(texts.select(F.col("key").alias("dst"), F.col("line").alias("b")), "dst")
+    shingled = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1)))
+    both = both.select("src", "dst", shingled("a").alias("a"), shingled("b").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     links = both.filter(100 * common >= PERCENT * (F.size("a") + F.size("b") - common)).select("src", "dst").checkpoint(eager=True)
     ids = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
