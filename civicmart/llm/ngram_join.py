@@ -14,6 +14,7 @@ remain are compared one by one.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,17 +77,51 @@ def _verified(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(one, "src").join(other, "dst").filter(100 * common >= PERCENT * (both - common)).select("src", "dst")
 
 
-def _merged(final: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
-    """`final` (key, root) after joining the components that links connect, and the number of
-    pairs of components that they connect."""
-    root = lambda end, name: final.select(F.col("key").alias(end), F.col("root").alias(name))
-    bridges = links.join(root("src", "a"), "src").join(root("dst", "b"), "dst").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint(eager=True)
-    n = bridges.count()
-    if not n:
-        return final, 0
-    ends = bridges.select(F.col("src").alias("id")).union(bridges.select("dst")).distinct()
-    joined = connected_components(ends, bridges).select(F.col("id").alias("root"), F.col("component").alias("_new"))
-    return final.join(joined, "root", "left").select("key", F.coalesce("_new", "root").alias("root")).checkpoint(eager=True), n
+def _hooked(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """`labels` (key, root) with each root replaced by the smallest root that a link offers it.
+
+    Keys with one root are connected, but connected keys may still have several roots."""
+    root = lambda end, name: labels.select(F.col("key").alias(end), F.col("root").alias(name))
+    ends = links.join(root("src", "a"), "src").join(root("dst", "b"), "dst").filter("a != b").select("a", "b")
+    offers = ends.groupBy(F.greatest("a", "b").alias("root")).agg(F.min(F.least("a", "b")).alias("_new"))
+    return labels.join(offers, "root", "left").select("key", F.coalesce("_new", "root").alias("root")).checkpoint(eager=True)
+
+
+def _drawn(turn: int) -> Column:
+    """A member, ordered by a hash that changes with the turn."""
+    return F.struct(F.xxhash64("key", F.lit(turn)), "key", "n", "root")
+
+
+def _links(grouped: DataFrame, items: DataFrame) -> DataFrame:
+    """Links (src, dst) that connect all similar sets of each group (g, key, n).
+
+    Groups with few pairs are compared in full. In the others, all members are compared with two
+    of them, chosen anew in each turn, and drop out once they are connected. What is left when a
+    turn links few members is compared in full.
+    """
+    labels = grouped.select("key", F.col("key").alias("root")).distinct()
+    found, turn, going = [], 0, True
+    while True:
+        placed = grouped.join(labels, "key")
+        counts = placed.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m"), F.min(_drawn(turn)).alias("lo"), F.max(_drawn(turn)).alias("hi"))
+        groups = counts.groupBy("g").agg(F.count(F.lit(1)).alias("parts"), F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).filter("parts > 1")
+        few = (F.col("m") * F.col("m") - F.col("same") <= 8 * F.col("m")) | F.lit(not going)
+        left = placed.join(groups.select("g", "lo", "hi", few.alias("few")), "g").checkpoint(eager=True)
+        small, large = left.filter("few"), left.filter("not few")
+        right = small.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("root").alias("other"))
+        tries = small.join(right, "g").filter((F.col("root") < F.col("other")) & _sizes_fit(F.col("n"), F.col("m"))).select(F.least("key", "dst").alias("src"), F.greatest("key", "dst").alias("dst"))
+        for hub in ("lo", "hi"):
+            near = large.filter((F.col("root") != F.col(f"{hub}.root")) & _sizes_fit(F.col("n"), F.col(f"{hub}.n")))
+            tries = tries.union(near.select(F.least("key", f"{hub}.key").alias("src"), F.greatest("key", f"{hub}.key").alias("dst")))
+        links = _verified(tries.distinct(), items).checkpoint(eager=True)
+        found.append(links)
+        grouped = large.select("g", "key", "n").checkpoint(eager=True)
+        if grouped.isEmpty():
+            return functools.reduce(DataFrame.union, found)
+        going = 20 * links.count() > grouped.select("key").distinct().count()
+        labels = _hooked(labels, links)
+        items = items.join(grouped.select("key").distinct(), "key", "left_semi").checkpoint(eager=True)
+        turn += 1
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -102,43 +137,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = rows.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
 
     members = rows.filter("key is not null").select("key", F.col("n_shingles").alias("n"), F.explode("groups").alias("g"))
-    ends = members.groupBy("g").agg(F.min(F.struct("key", "n")).alias("lo"), F.max(F.struct("key", "n")).alias("hi")).filter("lo.key < hi.key")
-    grouped = members.join(ends, "g").distinct().checkpoint(eager=True)
+    ends = members.groupBy("g").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
+    grouped = members.join(ends.select("g"), "g").distinct().checkpoint(eager=True)
 
     needed = grouped.select("key").distinct().join(nodes, "key").select("key", F.col("doc_id").alias("_id"))
     texts = docs.join(needed, F.col("doc_id").eqNullSafe(F.col("_id"))).select("key", "text")
     # A repeated doc_id may bring other texts along, whose sets have other keys.
     items = texts.mapInArrow(_full_sets, "key long, found long, items array<long>").filter("key = found").dropDuplicates(["key"]).select("key", "items").checkpoint(eager=True)
 
-    hub = lambda end: grouped.filter((F.col("key") != F.col(f"{end}.key")) & _sizes_fit(F.col("n"), F.col(f"{end}.n"))).select(
-        F.least("key", f"{end}.key").alias("src"), F.greatest("key", f"{end}.key").alias("dst")
-    )
-    links = _verified(hub("lo").union(hub("hi")).distinct(), items).checkpoint(eager=True)
-    linked = grouped.select(F.col("key").alias("id")).distinct()
-    parts = connected_components(linked, links).withColumnRenamed("id", "key")
-
-    final = parts.select("key", F.col("component").alias("root"))
-    turn, merged = 0, 1
-    while True:
-        # Only groups that still hold several components matter, and only links across them.
-        placed = grouped.select("g", "key", "n").join(final, "key")
-        undecided = placed.groupBy("g").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x < y").select("g")
-        left = placed.join(undecided, "g").select("g", "key", "n", "root").checkpoint(eager=True)
-        counts = left.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m")).groupBy("g").agg(F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"))
-        members, pairs = counts.agg(F.sum("m"), F.sum((F.col("m") * F.col("m") - F.col("same")) / 2)).first()
-        if not members:
-            break
-        if not merged or pairs <= 2 * members:
-            right = left.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("root").alias("other"))
-            across = left.join(right, "g").filter((F.col("root") < F.col("other")) & _sizes_fit(F.col("n"), F.col("m"))).select(F.col("key").alias("src"), "dst")
-            final, _ = _merged(final, _verified(across.distinct(), items))
-            break
-        # Another member of each group, in a new order, is compared with the other components.
-        hubs = left.groupBy("g").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "n", "root")).alias("hub"))
-        tries = left.join(hubs, "g").filter((F.col("root") != F.col("hub.root")) & _sizes_fit(F.col("n"), F.col("hub.n")))
-        tries = tries.select(F.least("key", "hub.key").alias("src"), F.greatest("key", "hub.key").alias("dst")).distinct()
-        final, merged = _merged(final, _verified(tries, items))
-        turn += 1
+    links = _links(grouped, items).checkpoint(eager=True)
+    linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    final = connected_components(linked, links).select(F.col("id").alias("key"), F.col("component").alias("root"))
 
     homes = nodes.join(final, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = homes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
