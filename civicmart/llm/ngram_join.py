@@ -2,10 +2,9 @@
 
 Every pseudo-random order of all shingles gives each set a first element, and two sets share it
 with a probability equal to their similarity. A pair is a candidate when it shares the first
-elements under three orders at once; 32 such triples of orders find a pair of similarity 0.8
-with a chance of a miss of 1 in 10 billion, and more similar pairs with less. Unrelated
-documents that have a passage in common hardly ever agree on three orders, however frequent the
-passage. Candidates are then verified on the full sets.
+elements under four orders at once; 40 such groups of orders find a pair of similarity 0.8 with
+a chance of a miss of 1 in a billion, and more similar pairs with less. Unrelated documents that
+have a passage in common hardly ever agree on four orders, however frequent the passage. Candidates are then verified on the full sets.
 
 Equal sets are one node. In each group of candidates, all members are first compared with two of
 them. Most groups of near copies are connected then, and only pairs across the components that
@@ -27,17 +26,17 @@ from civicmart.operators.components import connected_components
 from civicmart.session import checkpoint_root
 
 PERCENT = 80
-TRIPLES, ORDERS = 32, 3
+GROUPS, ORDERS = 40, 4
 
 
 def first_elements(items: np.ndarray) -> np.ndarray:
-    """One number for each triple of orders, from the set's first elements under them."""
-    factors = numbers(TRIPLES * ORDERS, 4)[:, None]
+    """One number for each group of orders, from the set's first elements under them."""
+    factors = numbers(GROUPS * ORDERS, 4)[:, None]
     least = np.full(len(factors), np.iinfo(np.uint64).max)
     for at in range(0, len(items), 4096):  # bounds the memory for very long texts
         least = np.minimum(least, (items[at : at + 4096] * factors).min(axis=1))
-    part = (least.reshape(TRIPLES, ORDERS) * numbers(ORDERS, 5)).sum(axis=1)
-    return mixed(part + numbers(TRIPLES, 6))
+    part = (least.reshape(GROUPS, ORDERS) * numbers(ORDERS, 5)).sum(axis=1)
+    return mixed(part + numbers(GROUPS, 6))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +104,7 @@ def _links(grouped: DataFrame, items: DataFrame) -> DataFrame:
         placed = grouped.join(labels, "key")
         counts = placed.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m"), F.min(_drawn(turn)).alias("lo"), F.max(_drawn(turn)).alias("hi"))
         groups = counts.groupBy("g").agg(F.count(F.lit(1)).alias("parts"), F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).filter("parts > 1")
-        few = (F.col("m") * F.col("m") - F.col("same") <= 8 * F.col("m")) | F.lit(not going)
+        few = (F.col("m") * F.col("m") - F.col("same") <= 4 * F.col("m")) | F.lit(not going)
         left = placed.join(groups.select("g", "lo", "hi", few.alias("few")), "g").checkpoint(eager=True)
         small, large = left.filter("few"), left.filter("not few")
         right = small.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("root").alias("other"))
