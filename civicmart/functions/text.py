@@ -49,7 +49,7 @@ def reads_as_long(c: Column | str) -> Column:
     Accepts an optional sign and decimal digits only; overflow gives NULL.
     """
     t = F.trim(_c(c))
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 to_long = reads_as_long
@@ -64,7 +64,7 @@ def borough_norm(c: Column | str) -> Column:
 def parse_money(c: Column | str) -> Column:
     """Income text such as '$72,500' as decimal(12,2); 'N/A', '' and '$250,000+' give NULL."""
     t = F.regexp_replace(_c(c), "[$,]", "")
-    return F.when(t.rlike("^-?[0-9]+(\\.[0-9]+)?$"), t.try_cast("decimal(12,2)"))
+    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), t.try_cast("decimal(12,2)"))
 
 
 def drop_suffix(c: Column | str, n: int = 6) -> Column:

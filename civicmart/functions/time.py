@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date, then 'T' or a space, then a time with an optional fraction.
-_DATE_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+_DATE_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\\z"
 # The same, or a date alone (read as midnight).
-_DATE_TIME_OR_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
+_DATE_TIME_OR_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?\\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -29,8 +29,14 @@ def parse_ts(c: Column | str, date_alone: bool = True) -> Column:
 
 
 def whole_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from start to end, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    """Whole seconds from start to end, truncated toward zero.
+
+    Zone-less timestamps are subtracted as they stand, so that clock changes of the session's
+    time zone play no part.
+    """
+    gap = _c(end) - _c(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return (part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")).cast("bigint")
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicmart.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest node id of each node's component.
 
     `nodes` has column `id`; `edges` has `src` and `dst` (undirected). Ids must be
@@ -24,7 +24,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     adj = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = nodes.select("id").distinct().withColumn("component", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = adj.join(labels.select(F.col("id").alias("dst"), F.col("component").alias("_l")), "dst").groupBy("src").agg(
             F.min("_l").alias("_offer")
         )
@@ -41,4 +41,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -30,7 +30,7 @@ def _partitions_for(df: DataFrame) -> int:
         return base
     if size >= unknown or size >= (1 << 60):
         return base
-    return max(base, min(-(-size // _TARGET_PARTITION_BYTES), 20_000))
+    return max(base, -(-size // _TARGET_PARTITION_BYTES))
 
 
 def number_small(df: DataFrame, name: str, order: list[Column]) -> DataFrame:

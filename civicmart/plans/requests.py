@@ -310,7 +310,7 @@ def validation_reason(requests: DataFrame) -> DataFrame:
     """Every history row with `reason` = the first rule it breaks, NULL when clean."""
     created = parse_ts("created_date")
     closed = parse_ts("closed_date")
-    zip_ok = is_blank("incident_zip") | F.col("incident_zip").rlike("^[0-9]{5}$")
+    zip_ok = is_blank("incident_zip") | F.col("incident_zip").rlike(r"^[0-9]{5}\z")
     reason = (
         F.when(_header_row(), "header_row")
         .when(is_blank("unique_key"), "blank_key")

@@ -98,3 +98,16 @@ def test_fold_key_ignores_case_and_accents_not_trailing_spaces(spark):
 
 def test_borough_norm(spark):
     assert _one(spark, [" Bronx ", "", None, "QUEENS"], borough_norm) == ["BRONX", None, None, "QUEENS"]
+
+
+def test_seconds_do_not_depend_on_the_session_zone(spark):
+    from civicmart.functions.time import whole_seconds
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = spark.sql("SELECT TIMESTAMP_NTZ'2021-03-14 02:10:00' a, TIMESTAMP_NTZ'2021-03-14 04:10:00.9' b")
+            assert tuple(row.select(whole_seconds("a", "b"), whole_seconds("b", "a")).first()) == (7200, -7200)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
