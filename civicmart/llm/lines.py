@@ -23,6 +23,10 @@ EVERYWHERE = rf"(?s)(?=(.{{{WIDTH}}}))"
 LEAST_CHARS = 20  # shorter lines are compared whole only
 
 
+def _key() -> Column:
+    return F.xxhash64("line", F.length("line"))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     body = F.split(F.coalesce("text", F.lit("")), "\n")
     return docs.select("doc_id", F.posexplode(body).alias("line_no", "line")).filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
@@ -37,15 +41,26 @@ def _minima() -> list[Column]:
     return [F.shiftright(F.min(F.col("h").bitwiseXOR(F.lit(m))), 32).cast("int").alias(f"m{i}") for i, m in enumerate(masks)]
 
 
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (src, dst) of line keys whose lines have similar enough shingles."""
+    needed = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct()
+    texts = lines.groupBy(_key().alias("key")).agg(F.first("line").alias("line")).join(needed, "key", "left_semi")
+    one = texts.select(F.col("key").alias("src"), F.col("line").alias("a"))
+    other = texts.select(F.col("key").alias("dst"), F.col("line").alias("b"))
+    shingled = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1)))
+    both = pairs.join(one, "src").join(other, "dst").select("src", "dst", shingled("a").alias("a"), shingled("b").alias("b"))
+    common = F.size(F.array_intersect("a", "b"))
+    return both.filter(100 * common >= PERCENT * (F.size("a") + F.size("b") - common)).select("src", "dst")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(line_key, first_doc, first_line, n, root): the distinct lines of `docs` that have near or
     exact repeats, where they first stand, how often, and the component's first place."""
     checkpoint_root(docs.sparkSession)
     lines = _lines(docs)
-    key = F.xxhash64("line", F.length("line"))
     place = F.struct("doc_id", "line_no")
-    distinct = lines.groupBy(key.alias("key")).agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    shingles = lines.filter(F.length("line") >= LEAST_CHARS).select(key.alias("key"), F.explode(F.regexp_extract_all("line", F.lit(AT_WORDS), F.lit(1))).alias("s"))
+    distinct = lines.groupBy(_key().alias("key")).agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    shingles = lines.filter(F.length("line") >= LEAST_CHARS).select(_key().alias("key"), F.explode(F.regexp_extract_all("line", F.lit(AT_WORDS), F.lit(1))).alias("s"))
     shingles = shingles.select("key", F.xxhash64("s").alias("h"))
     signatures = shingles.groupBy("key").agg(*_minima())
     band = lambda b: F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)])
@@ -54,15 +69,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = members.join(ends, "g")
     hub = lambda end: near.filter(F.col("key") != F.col(end)).select(F.least("key", end).alias("src"), F.greatest("key", end).alias("dst"))
     pairs = hub("lo").union(hub("hi")).distinct().checkpoint(eager=True)
-    needed = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct().join(distinct, "key").select("key", "place.*")
-    texts = lines.join(needed, ["doc_id", "line_no"]).filter(key == F.col("key"))
-    texts = texts.select("key", "line").dropDuplicates(["key"])
-    both = pairs.join(texts.select(F.col("key").alias("src"), F.col("line").alias("a")), "src").join(texts.select(F.col("key").alias("dst"), F.col("line").alias("b")), "dst")
-    shingled = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1)))
-    both = both.select("src", "dst", shingled("a").alias("a"), shingled("b").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    links = both.filter(100 * common >= PERCENT * (F.size("a") + F.size("b") - common)).select("src", "dst").checkpoint(eager=True)
-    ids = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    # One pair for each line connects most groups; of the others, only those across components are left.
+    nearest = pairs.groupBy("dst").agg(F.min("src").alias("src")).select("src", "dst")
+    links = _verified(nearest, lines).checkpoint(eager=True)
+    ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
+    parts = connected_components(ids, links)
+    end = lambda name, part: parts.select(F.col("id").alias(name), F.col("component").alias(part))
+    apart = pairs.join(nearest, ["src", "dst"], "left_anti").join(end("src", "a"), "src").join(end("dst", "b"), "dst").filter("a != b").select("src", "dst")
+    links = links.union(_verified(apart, lines)).checkpoint(eager=True)
     parts = connected_components(ids, links)
     rows = distinct.join(parts.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = rows.groupBy("component").agg(F.min("place").alias("root"), F.sum("n").alias("copies")).filter("copies > 1")
@@ -77,8 +91,7 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     document each time their lines are looked up, and lose the same lines.
     """
     repeated = repeated_lines(docs.select("doc_id", "text"))
-    key = F.xxhash64("line", F.length("line"))
-    found = _lines(docs).select("doc_id", "line_no", key.alias("key")).join(repeated, "key")
+    found = _lines(docs).select("doc_id", "line_no", _key().alias("key")).join(repeated, "key")
     gone = found.filter(F.struct("doc_id", "line_no") != F.col("root")).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
     gone = gone.withColumnRenamed("doc_id", "_id")
     out = docs.join(gone, F.col("doc_id") == F.col("_id"), "left").drop("_id")
