@@ -6,9 +6,10 @@ elements under four orders at once; 40 such groups of orders find a pair of simi
 a chance of a miss of 1 in a billion, and more similar pairs with less. Unrelated documents that
 have a passage in common hardly ever agree on four orders, however frequent the passage. Candidates are then verified on the full sets.
 
-Equal sets are one node. In each group of candidates, all members are first compared with two of
-them. Most groups of near copies are connected then, and only pairs across the components that
-remain are compared one by one.
+Equal sets are one node. Elements that only one candidate has bound its similarity to all others,
+which rules out most pairs of heavily edited copies without comparing them. In each group of
+candidates, members are first compared with the copy that has the fewest such elements. Most groups
+are connected then, and only pairs across the components that remain are compared one by one.
 """
 
 from __future__ import annotations
@@ -63,8 +64,18 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sizes_fit(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _own_elements(items: DataFrame) -> DataFrame:
+    """(key, own): how many elements of a set no other set has, where there are any."""
+    each = items.select("key", F.explode("items").alias("element"))
+    single = each.groupBy("element").agg(F.count(F.lit(1)).alias("sets"), F.min("key").alias("key")).filter("sets = 1")
+    return single.groupBy("key").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _may_link(n: Column, shared: Column, m: Column, other_shared: Column) -> Column:
+    """Whether sets of sizes n and m can be similar enough, given how many of their elements
+    occur in other sets at all: they have at most the smaller of these numbers in common."""
+    common = F.least(shared, other_shared)
+    return 100 * common >= PERCENT * (n + m - common)
 
 
 def _verified(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -86,40 +97,42 @@ def _hooked(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(offers, "root", "left").select("key", F.coalesce("_new", "root").alias("root")).checkpoint(eager=True)
 
 
-def _drawn(turn: int) -> Column:
-    """A member, ordered by a hash that changes with the turn."""
-    return F.struct(F.xxhash64("key", F.lit(turn)), "key", "n", "root")
+def _hub(turn: int) -> Column:
+    """The order in which members are chosen as hubs: first those with the fewest elements of
+    their own, which is what copies of one text differ by; in later turns by a changing hash."""
+    rank = 1 - F.col("shared") / F.col("n") if turn == 0 else F.xxhash64("key", F.lit(turn)).cast("double")
+    return F.struct(rank.alias("rank"), "key", "n", "shared", "root")
 
 
 def _links(grouped: DataFrame, items: DataFrame) -> DataFrame:
-    """Links (src, dst) that connect all similar sets of each group (g, key, n).
+    """Links (src, dst) that connect all similar sets of each group (g, key, n, shared).
 
-    Groups with few pairs are compared in full. In the others, all members are compared with two
-    of them, chosen anew in each turn, and drop out once they are connected. What is left when a
-    turn links few members is compared in full.
+    Groups with few pairs are compared in full. In the others, each member is compared with the
+    best hub of its groups, chosen anew in each turn, and drops out once its groups are connected.
+    What is left when a turn links few members is compared in full.
     """
     labels = grouped.select("key", F.col("key").alias("root")).distinct()
     found, turn, going = [], 0, True
     while True:
         placed = grouped.join(labels, "key")
-        counts = placed.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m"), F.min(_drawn(turn)).alias("lo"), F.max(_drawn(turn)).alias("hi"))
-        groups = counts.groupBy("g").agg(F.count(F.lit(1)).alias("parts"), F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).filter("parts > 1")
+        counts = placed.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m"), F.min(_hub(turn)).alias("hub"))
+        groups = counts.groupBy("g").agg(F.count(F.lit(1)).alias("parts"), F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"), F.min("hub").alias("hub")).filter("parts > 1")
         few = (F.col("m") * F.col("m") - F.col("same") <= 4 * F.col("m")) | F.lit(not going)
-        left = placed.join(groups.select("g", "lo", "hi", few.alias("few")), "g").checkpoint(eager=True)
+        left = placed.join(groups.select("g", "hub", few.alias("few")), "g").checkpoint(eager=True)
         small, large = left.filter("few"), left.filter("not few")
-        right = small.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("root").alias("other"))
-        tries = small.join(right, "g").filter((F.col("root") < F.col("other")) & _sizes_fit(F.col("n"), F.col("m"))).select(F.least("key", "dst").alias("src"), F.greatest("key", "dst").alias("dst"))
-        for hub in ("lo", "hi"):
-            near = large.filter((F.col("root") != F.col(f"{hub}.root")) & _sizes_fit(F.col("n"), F.col(f"{hub}.n")))
-            tries = tries.union(near.select(F.least("key", f"{hub}.key").alias("src"), F.greatest("key", f"{hub}.key").alias("dst")))
-        links = _verified(tries.distinct(), items).checkpoint(eager=True)
+        right = small.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("shared").alias("other_shared"), F.col("root").alias("other"))
+        fits = _may_link(F.col("n"), F.col("shared"), F.col("m"), F.col("other_shared"))
+        tries = small.join(right, "g").filter((F.col("root") < F.col("other")) & fits).select("key", "dst")
+        near = large.filter((F.col("root") != F.col("hub.root")) & _may_link(F.col("n"), F.col("shared"), F.col("hub.n"), F.col("hub.shared")))
+        tries = tries.union(near.groupBy("key").agg(F.min("hub").alias("hub")).select("key", "hub.key"))
+        tries = tries.select(F.least("key", "dst").alias("src"), F.greatest("key", "dst").alias("dst")).distinct()
+        links = _verified(tries, items).checkpoint(eager=True)
         found.append(links)
-        grouped = large.select("g", "key", "n").checkpoint(eager=True)
+        grouped = large.select("g", "key", "n", "shared").checkpoint(eager=True)
         if grouped.isEmpty():
             return functools.reduce(DataFrame.union, found)
         going = 20 * links.count() > grouped.select("key").distinct().count()
         labels = _hooked(labels, links)
-        items = items.join(grouped.select("key").distinct(), "key", "left_semi").checkpoint(eager=True)
         turn += 1
 
 
@@ -144,6 +157,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # A repeated doc_id may bring other texts along, whose sets have other keys.
     items = texts.mapInArrow(_full_sets, "key long, found long, items array<long>").filter("key = found").dropDuplicates(["key"]).select("key", "items").checkpoint(eager=True)
 
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    grouped = grouped.join(_own_elements(items), "key", "left").select("g", "key", "n", shared.alias("shared"))
+    least = grouped.groupBy("g").agg(F.min("n").alias("least"))
+    # A set with too many elements of its own can link with none of a group, not even the smallest.
+    grouped = grouped.join(least, "g").filter(_may_link(F.col("n"), F.col("shared"), F.col("least"), F.col("shared"))).drop("least").checkpoint(eager=True)
+
     links = _links(grouped, items).checkpoint(eager=True)
     linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     final = connected_components(linked, links).select(F.col("id").alias("key"), F.col("component").alias("root"))
