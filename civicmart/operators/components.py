@@ -2,7 +2,7 @@
 
 Labels start as each node's own id and shrink to the smallest id reachable: every round
 takes the smallest neighbour label (a partial aggregation per node), then jumps each label
-to its label's label, which roughly halves path lengths. Each round is checkpointed, so the
+to its label's label, which roughly halves path lengths. Each round is written as a table, so the
 lineage stays one round deep and a lost executor recomputes at most one round.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.session import checkpoint_root
+from civicmart.session import written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -20,10 +20,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `nodes` has column `id`; `edges` has `src` and `dst` (undirected). Ids must be
     comparable (numbers or strings).
     """
-    checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("id").distinct().withColumn("component", F.col("id")).checkpoint(eager=True)
+    adj = written(both.filter(F.col("src") != F.col("dst")).distinct())
+    labels = written(nodes.select("id").distinct().withColumn("component", F.col("id")))
     while True:
         offered = adj.join(labels.select(F.col("id").alias("dst"), F.col("component").alias("_l")), "dst").groupBy("src").agg(
             F.min("_l").alias("_offer")
@@ -34,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = stepped.alias("a").join(
             stepped.select(F.col("id").alias("_lid"), F.col("component").alias("_ll")), F.col("a.component") == F.col("_lid"), "left"
         ).select("id", F.least("component", F.coalesce("_ll", "component")).alias("component"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = written(jumped)
         changed = jumped.join(labels.withColumnRenamed("component", "_old"), "id").filter(
             F.col("component") != F.col("_old")
         ).limit(1).count()

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "civicmart", name, uuid.uuid4().hex)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """`df` written as a new table under the checkpoint root and read back.
+
+    For loops: a checkpoint keeps the size estimated for its plan, and joins multiply such
+    estimates, so that after some turns planning takes longer than the work. A written table
+    has its real size.
+    """
+    path = fresh_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
