@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from civicmart.llm.shingles import mixed, numbers, sets
 from civicmart.operators.components import connected_components
-from civicmart.session import checkpoint_root
+from civicmart.session import written
 
 PERCENT = 80
 GROUPS, ORDERS = 40, 4
@@ -94,7 +94,7 @@ def _hooked(labels: DataFrame, links: DataFrame) -> DataFrame:
     root = lambda end, name: labels.select(F.col("key").alias(end), F.col("root").alias(name))
     ends = links.join(root("src", "a"), "src").join(root("dst", "b"), "dst").filter("a != b").select("a", "b")
     offers = ends.groupBy(F.greatest("a", "b").alias("root")).agg(F.min(F.least("a", "b")).alias("_new"))
-    return labels.join(offers, "root", "left").select("key", F.coalesce("_new", "root").alias("root")).checkpoint(eager=True)
+    return written(labels.join(offers, "root", "left").select("key", F.coalesce("_new", "root").alias("root")))
 
 
 def _hub(turn: int) -> Column:
@@ -118,7 +118,7 @@ def _links(grouped: DataFrame, items: DataFrame) -> DataFrame:
         counts = placed.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m"), F.min(_hub(turn)).alias("hub"))
         groups = counts.groupBy("g").agg(F.count(F.lit(1)).alias("parts"), F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"), F.min("hub").alias("hub")).filter("parts > 1")
         few = (F.col("m") * F.col("m") - F.col("same") <= 4 * F.col("m")) | F.lit(not going)
-        left = placed.join(groups.select("g", "hub", few.alias("few")), "g").checkpoint(eager=True)
+        left = written(placed.join(groups.select("g", "hub", few.alias("few")), "g"))
         small, large = left.filter("few"), left.filter("not few")
         right = small.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("shared").alias("other_shared"), F.col("root").alias("other"))
         fits = _may_link(F.col("n"), F.col("shared"), F.col("m"), F.col("other_shared"))
@@ -126,9 +126,9 @@ def _links(grouped: DataFrame, items: DataFrame) -> DataFrame:
         near = large.filter((F.col("root") != F.col("hub.root")) & _may_link(F.col("n"), F.col("shared"), F.col("hub.n"), F.col("hub.shared")))
         tries = tries.union(near.groupBy("key").agg(F.min("hub").alias("hub")).select("key", "hub.key"))
         tries = tries.select(F.least("key", "dst").alias("src"), F.greatest("key", "dst").alias("dst")).distinct()
-        links = _verified(tries, items).checkpoint(eager=True)
+        links = written(_verified(tries, items))
         found.append(links)
-        grouped = large.select("g", "key", "n", "shared").checkpoint(eager=True)
+        grouped = large.select("g", "key", "n", "shared")
         if grouped.isEmpty():
             return functools.reduce(DataFrame.union, found)
         going = 20 * links.count() > grouped.select("key").distinct().count()
@@ -143,27 +143,26 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Rows may repeat a doc_id; rows with a null doc_id take part and never name a component that
     has other rows.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = docs.mapInArrow(_signatures, "doc_id long, n_shingles long, key long, groups array<long>").checkpoint(eager=True)
+    rows = written(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, key long, groups array<long>"))
     nodes = rows.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
 
     members = rows.filter("key is not null").select("key", F.col("n_shingles").alias("n"), F.explode("groups").alias("g"))
     ends = members.groupBy("g").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
-    grouped = members.join(ends.select("g"), "g").distinct().checkpoint(eager=True)
+    grouped = written(members.join(ends.select("g"), "g").distinct())
 
     needed = grouped.select("key").distinct().join(nodes, "key").select("key", F.col("doc_id").alias("_id"))
     texts = docs.join(needed, F.col("doc_id").eqNullSafe(F.col("_id"))).select("key", "text")
     # A repeated doc_id may bring other texts along, whose sets have other keys.
-    items = texts.mapInArrow(_full_sets, "key long, found long, items array<long>").filter("key = found").dropDuplicates(["key"]).select("key", "items").checkpoint(eager=True)
+    items = written(texts.mapInArrow(_full_sets, "key long, found long, items array<long>").filter("key = found").dropDuplicates(["key"]).select("key", "items"))
 
     shared = F.col("n") - F.coalesce("own", F.lit(0))
     grouped = grouped.join(_own_elements(items), "key", "left").select("g", "key", "n", shared.alias("shared"))
     least = grouped.groupBy("g").agg(F.min("n").alias("least"))
     # A set with too many elements of its own can link with none of a group, not even the smallest.
-    grouped = grouped.join(least, "g").filter(_may_link(F.col("n"), F.col("shared"), F.col("least"), F.col("shared"))).drop("least").checkpoint(eager=True)
+    grouped = written(grouped.join(least, "g").filter(_may_link(F.col("n"), F.col("shared"), F.col("least"), F.col("shared"))).drop("least"))
 
-    links = _links(grouped, items).checkpoint(eager=True)
+    links = _links(grouped, items)
     linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     final = connected_components(linked, links).select(F.col("id").alias("key"), F.col("component").alias("root"))
 
