@@ -7,21 +7,6 @@ from pyspark.sql import functions as F
 
 from civicmart.functions import fold_key, is_blank
 
-# Dimensions at or below this many rows are broadcast; larger ones fall back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking that it holds at most `max_rows` rows.
-
-    The count runs on the (already small, usually cached or written) dimension. Beyond the
-    bound the plan is left to the optimizer, which picks a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def lookup_ids(
     facts: DataFrame,
     source_col: str,
@@ -29,7 +14,6 @@ def lookup_ids(
     dim_col: str,
     dim_id: str,
     out_col: str,
-    dim_is_small: bool = True,
 ) -> DataFrame:
     """Add `out_col`: -1 when `source_col` is blank, else the id of every dimension row whose
     `dim_col` equals it ignoring case and accents (one output row per match), else NULL.
@@ -39,8 +23,6 @@ def lookup_ids(
     side = dim.select(fold_key(F.col(dim_col)).alias(key), F.col(dim_id).alias(ids)).filter(
         F.col(key).isNotNull()
     )
-    if dim_is_small:
-        side = broadcast_if_small(side)
     probe = facts.withColumn(
         key, F.when(is_blank(source_col), F.lit(None).cast("string")).otherwise(fold_key(F.col(source_col)))
     )
@@ -62,7 +44,7 @@ def lookup_folded(
 ) -> DataFrame:
     """As `lookup_ids`, for facts that already carry the folded key and the blank flag."""
     ids = f"_id_{out_col}"
-    side = broadcast_if_small(
+    side = (
         dim.select(fold_key(F.col(dim_col)).alias(key_col), F.col(dim_id).alias(ids)).filter(F.col(key_col).isNotNull())
     )
     joined = facts.join(side, key_col, "left")

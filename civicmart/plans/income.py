@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions import drop_suffix, keep_suffix, parse_money, recode
-from civicmart.operators.lookup import broadcast_if_small
 from civicmart.schemas import INCOME_COLUMNS
 from civicmart.sources.html import html_table_rows
 
@@ -110,7 +109,7 @@ def income_edition_changes(pages: DataFrame) -> DataFrame:
     counted = rows.groupBy("geo_level", "location", "page_id").agg(
         F.count(F.lit(1)).alias("_n"), F.max("median_income").alias("median_income")
     ).filter(F.col("_n") == 1)
-    dated = counted.join(broadcast_if_small(editions), "page_id")
+    dated = counted.join(editions, "page_id")
     w = Window.partitionBy("geo_level", "location").orderBy("fetched_at", "page_id")
     prev = F.lag("median_income").over(w)
     out = dated.withColumn("previous_income", prev)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.functions import fold_key, is_blank, minutes_between, parse_ts, reads_as_long
-from civicmart.operators.lookup import broadcast_if_small, lookup_folded
+from civicmart.operators.lookup import lookup_folded
 from civicmart.operators.members import distinct_folded
 from civicmart.plans import warehouse as wh
 from civicmart.schemas import AGENCY_CODE_WIDTH, TEXT_WIDTH
@@ -102,7 +102,7 @@ def warehouse_from_state(state: dict[str, DataFrame], staging: DataFrame) -> wh.
     for _, name in _LOOKUPS:
         dim_name, dim_col, dim_id, out = targets[name]
         rows = lookup_folded(rows, f"_fk_{name}", f"_blank_{name}", dims[dim_name], dim_col, dim_id, out)
-    dates = broadcast_if_small(
+    dates = (
         dims["dim_date"].filter(F.col("date_string").isNotNull()).select(F.to_date("date_string").alias("_day"), F.col("date_id").alias("_date_id"))
     )
     rows = rows.join(dates, "_day", "left").withColumn(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions import parse_money
-from civicmart.operators.lookup import broadcast_if_small
 from civicmart.plans.warehouse import Warehouse
 from civicmart.schemas import FACT_KEYS, WAREHOUSE_TABLES
 
@@ -33,7 +32,7 @@ def incidents_by_location(wh: Warehouse, level: str) -> DataFrame:
         key, F.lit(None).cast("string").alias(name_col), F.lit(None).cast("string").alias("median_income")
     )
     rows = dim.unionByName(extra)
-    joined = rows.join(broadcast_if_small(counts.withColumnRenamed(key, "_k")), rows[key].eqNullSafe(F.col("_k")), "left")
+    joined = rows.join(counts.withColumnRenamed(key, "_k"), rows[key].eqNullSafe(F.col("_k")), "left")
     return joined.select(
         key,
         name_col,
@@ -63,7 +62,7 @@ def service_by_income(wh: Warehouse, level: str) -> DataFrame:
         F.avg(F.when(closed, F.col("_m"))).cast("double").alias("mean_minutes"),
     )
     dim = wh[dim_name].select(F.col(id_col).cast("bigint").alias(key), name_col, "median_income")
-    joined = dim.join(broadcast_if_small(per_area), key, "left")
+    joined = dim.join(per_area, key, "left")
     return joined.select(
         key,
         name_col,
@@ -137,7 +136,7 @@ def _key_states(wh: Warehouse, key: str) -> DataFrame:
     counts = wh["fact_table"].groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     ids = wh[dim_name].select(F.col(id_col).cast("bigint").alias("_id")).distinct().withColumn("_in", F.lit(True))
     if key != "incident_key":
-        ids = broadcast_if_small(ids)
+        ids = ids
     return counts.join(ids, counts[key] == ids["_id"], "left").select(
         F.col(key).alias("_v"), "_rows", F.coalesce("_in", F.lit(False)).alias("_in")
     )
@@ -179,7 +178,7 @@ def agency_fanout_report(wh: Warehouse) -> DataFrame:
         F.collect_list("agency_id").alias("_ids"),
     ).filter(F.col("dim_rows") > 1)
     ids = multi.select("agency_code", F.explode("_ids").alias("agency_key"))
-    touched = wh["fact_table"].join(broadcast_if_small(ids), "agency_key").groupBy("agency_code").agg(
+    touched = wh["fact_table"].join(ids, "agency_key").groupBy("agency_code").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_distinct(F.when(F.col("incident_key") >= 0, F.col("incident_key"))).alias("requests"),
     )

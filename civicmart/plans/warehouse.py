@@ -28,7 +28,7 @@ from civicmart.functions import (
     weekday,
 )
 from civicmart.operators.ids import number_dense, number_small
-from civicmart.operators.lookup import broadcast_if_small, lookup_ids
+from civicmart.operators.lookup import lookup_ids
 from civicmart.operators.members import distinct_folded
 from civicmart.plans.income import repair_income_staging
 from civicmart.schemas import (
@@ -166,7 +166,7 @@ def fact_rows(requests: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     out = lookup_ids(out, "borough", dims["dim_income_borough"], "borough_name", "borough_id", "borough_key")
     out = lookup_ids(out, "city", dims["dim_income_district"], "district_name", "district_id", "district_key")
     out = lookup_ids(out, "incident_zip", dims["dim_income_zipcode"], "zipcode", "zipcode_id", "zipcode_key")
-    dates = broadcast_if_small(
+    dates = (
         dims["dim_date"].filter(F.col("date_string").isNotNull()).select(
             F.to_date("date_string").alias("_day"), F.col("date_id").alias("_date_id")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -96,6 +97,28 @@ def test_dense_case_key(spark, sf001):
     assert agg[0] == 1 and agg[1] == agg[2] == agg[3]
 
 
+def test_empty_refetch_clears_its_window_only(spark):
+    """The pages are made up for this test."""
+    schema = "batch_id long, feed_id long, window_start timestamp_ntz, window_end timestamp_ntz, fetched_at timestamp_ntz, page_no int, body string"
+    at = lambda day: datetime.datetime(2022, 10, day)
+    page = lambda i, day, fetched, body: (i, 1, at(day), at(day + 1), at(fetched), 0, body)
+    landed = lambda *pages: spark.createDataFrame(list(pages), schema)
+    root = _scratch()
+    first = landed(page(1, 1, 3, '[{"unique_key": "1"}]'), page(2, 2, 4, '[{"unique_key": "2"}]'), page(3, 3, 5, "[{"))
+    got = bt.ingest_request_window(spark, first, root)
+    assert dict(got.dtypes)["feed_id"] == "bigint"
+    assert sorted(r.unique_key for r in got.collect()) == ["1", "2"]
+    got = bt.ingest_request_window(spark, landed(page(4, 1, 6, "[]")), root)
+    assert [r.unique_key for r in got.collect()] == ["2"]
+    broken = spark.read.parquet(os.path.join(root, "quarantine")).filter("not is_marker")
+    assert [r.batch_id for r in broken.collect()] == [3]
+
+
+def test_ingest_of_no_records_is_empty(spark):
+    schema = "batch_id long, feed_id long, window_start timestamp_ntz, window_end timestamp_ntz, fetched_at timestamp_ntz, page_no int, body string"
+    assert bt.ingest_request_window(spark, spark.createDataFrame([], schema), _scratch()).count() == 0
+
+
 def test_ingest_rerun_replaces_only_its_windows(spark, odd):
     b = spark.read.parquet(os.path.join(odd, "request_batches.parquet"))
     root = _scratch()

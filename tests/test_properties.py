@@ -238,3 +238,9 @@ def test_fact_plan_uses_broadcast_lookups_and_no_python(spark, sf001):
     scan = reqs.select("agency")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<agency:string>" in scan or "agency" in scan
     assert build_warehouse(reqs, staging)["fact_table"].count() > 0
+
+
+def test_every_open_request_gets_a_prediction(spark, odd):
+    current = current_requests(spark.read.parquet(f"{odd}/service_requests.parquet")).cache()
+    still_open = request_durations(current).filter("state = 'open'").count()
+    assert models.predict_time_to_close(current).count() == still_open > 0
