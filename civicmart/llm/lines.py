@@ -2,7 +2,7 @@
 
 Equal lines are grouped first. A distinct line's character shingles (runs of six characters
 that start at a word) are hashed and reduced to minima under several hash functions; lines that
-agree on two minima at once are candidates, verified by the exact Jaccard similarity of all
+agree on four minima at once are candidates, verified by the exact Jaccard similarity of all
 their character shingles. Verified pairs are joined into components, and each component keeps
 its first line, by doc_id and place.
 """
@@ -17,7 +17,7 @@ from civicmart.session import checkpoint_root
 
 PERCENT = 80  # Jaccard similarity of the lines' character shingles
 WIDTH = 6  # characters of a shingle
-BANDS, ROWS = 8, 2  # 1 in 3,500 pairs at 80 % is missed, and fewer of the more similar ones
+BANDS, ROWS = 12, 4  # 1 in 560 pairs at 80 % is missed, and fewer of the more similar ones
 AT_WORDS = rf"(?s)(?<![^\x20\t])(?=([^\x20\t].{{0,{WIDTH - 1}}}))"
 EVERYWHERE = rf"(?s)(?=(.{{{WIDTH}}}))"
 LEAST_CHARS = 20  # shorter lines are compared whole only
