@@ -1,9 +1,9 @@
 """Fuzzy deduplication of lines by MinHash, with built-in functions only.
 
-Equal lines are grouped first. A distinct line's character shingles (runs of six characters
-that start at a word) are hashed and reduced to minima under several hash functions; lines that
-agree on four minima at once are candidates, verified by the exact Jaccard similarity of all
-their character shingles. Verified pairs are joined into components, and each component keeps
+Equal lines are grouped first. For its signature, a distinct line's runs of twelve characters
+that start at a word are hashed and reduced to minima under several hash functions; lines that
+agree on three minima at once are candidates, verified by the exact Jaccard similarity of all
+their runs of six characters. Verified pairs are joined into components, and each component keeps
 its first line, by doc_id and place.
 """
 
@@ -17,8 +17,9 @@ from civicmart.session import checkpoint_root
 
 PERCENT = 80  # Jaccard similarity of the lines' character shingles
 WIDTH = 6  # characters of a shingle
-BANDS, ROWS = 12, 4  # 1 in 560 pairs at 80 % is missed, and fewer of the more similar ones
-AT_WORDS = rf"(?s)(?<![^\x20\t])(?=([^\x20\t].{{0,{WIDTH - 1}}}))"
+LONG = 12  # characters of a signature's shingle: about two words, so that common words alone make no candidates
+BANDS, ROWS = 10, 3  # 1 in 800 pairs that agree in 80 % of their long shingles is missed
+AT_WORDS = rf"(?s)(?=(.{{1,{LONG}}}))[^\x20\t]*+[\x20\t]*+"  # takes a word and the space after it
 EVERYWHERE = rf"(?s)(?=(.{{{WIDTH}}}))"
 LEAST_CHARS = 20  # shorter lines are compared whole only
 
@@ -44,13 +45,14 @@ def _minima() -> list[Column]:
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (src, dst) of line keys whose lines have similar enough shingles."""
     needed = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct()
-    texts = lines.groupBy(_key().alias("key")).agg(F.first("line").alias("line")).join(needed, "key", "left_semi")
+    texts = lines.select(_key().alias("key"), "line").join(needed, "key", "left_semi").dropDuplicates(["key"])
     one = texts.select(F.col("key").alias("src"), F.col("line").alias("a"))
     other = texts.select(F.col("key").alias("dst"), F.col("line").alias("b"))
-    shingled = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1)))
-    both = pairs.join(one, "src").join(other, "dst").select("src", "dst", shingled("a").alias("a"), shingled("b").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    return both.filter(100 * common >= PERCENT * (F.size("a") + F.size("b") - common)).select("src", "dst")
+    shingled = lambda line: F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1)), lambda s: F.xxhash64(s)))
+    # common / (a + b - common) >= PERCENT / 100, with each line's shingles made once
+    similar = lambda x: (100 + PERCENT) * F.size(F.array_intersect(x["a"], x["b"])) >= PERCENT * (F.size(x["a"]) + F.size(x["b"]))
+    sets = F.array(F.struct(shingled("a").alias("a"), shingled("b").alias("b")))
+    return pairs.join(one, "src").join(other, "dst").filter(F.exists(sets, similar)).select("src", "dst")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
