@@ -4,12 +4,14 @@ Every pseudo-random order of all shingles gives each set a first element, and tw
 with a probability equal to their similarity. A pair is a candidate when it shares the first
 elements under four orders at once; 40 such groups of orders find a pair of similarity 0.8 with
 a chance of a miss of 1 in a billion, and more similar pairs with less. Unrelated documents that
-have a passage in common hardly ever agree on four orders, however frequent the passage. Candidates are then verified on the full sets.
+have a passage in common hardly ever agree on four orders, however frequent the passage. Candidates
+are then verified on the full sets.
 
 Equal sets are one node. Elements that only one candidate has bound its similarity to all others,
 which rules out most pairs of heavily edited copies without comparing them. In each group of
 candidates, members are first compared with the copy that has the fewest such elements. Most groups
-are connected then, and only pairs across the components that remain are compared one by one.
+are connected then. Sets that remain are put in one more order, the rarest elements first, where
+heavily edited copies begin with elements of their own edits and hardly ever meet.
 """
 
 from __future__ import annotations
@@ -104,20 +106,41 @@ def _hub(turn: int) -> Column:
     return F.struct(rank.alias("rank"), "key", "n", "shared", "root")
 
 
+def _rare_first(members: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs (src, dst) across roots of `members` (key, n, root) that can be similar enough.
+
+    Each set is ordered by how many members have an element, the rarest first. If the first element
+    that two sets share stands at place i of one, they have at most its n - i last ones in common.
+    """
+    elements = items.join(members, "key").select("key", "n", "root", F.explode("items").alias("element"))
+    counts = elements.groupBy("element").agg(F.count(F.lit(1)).alias("sets"))
+    order = F.sort_array(F.collect_list(F.struct("sets", "element")))
+    ordered = elements.join(counts, "element").groupBy("key", "n", "root").agg(order.alias("order")).select("key", "n", "root", F.posexplode("order").alias("i", "at"))
+    starts = ordered.select("key", "n", "root", (F.col("n") - F.col("i")).alias("shared"), "at.sets", "at.element").filter(f"sets > 1 and 100 * shared >= {PERCENT} * n")
+    starts = written(starts.drop("sets"))
+    least = starts.groupBy("element").agg(F.min("n").alias("least"))
+    able = starts.join(least, "element").filter(_may_link(F.col("n"), F.col("shared"), F.col("least"), F.col("shared"))).drop("least")
+    several = able.groupBy("element").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("element")
+    able = written(able.join(several, "element"))
+    other = able.select("element", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("shared").alias("other_shared"), F.col("root").alias("other"))
+    fits = _may_link(F.col("n"), F.col("shared"), F.col("m"), F.col("other_shared"))
+    return able.join(other, "element").filter((F.col("root") < F.col("other")) & fits).select(F.col("key").alias("src"), "dst").distinct()
+
+
 def _links(grouped: DataFrame, items: DataFrame) -> DataFrame:
     """Links (src, dst) that connect all similar sets of each group (g, key, n, shared).
 
     Groups with few pairs are compared in full. In the others, each member is compared with the
     best hub of its groups, chosen anew in each turn, and drops out once its groups are connected.
-    What is left when a turn links few members is compared in full.
+    What is left when a turn links few members is compared by its rarest elements.
     """
     labels = grouped.select("key", F.col("key").alias("root")).distinct()
-    found, turn, going = [], 0, True
+    found, turn = [], 0
     while True:
         placed = grouped.join(labels, "key")
         counts = placed.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m"), F.min(_hub(turn)).alias("hub"))
         groups = counts.groupBy("g").agg(F.count(F.lit(1)).alias("parts"), F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"), F.min("hub").alias("hub")).filter("parts > 1")
-        few = (F.col("m") * F.col("m") - F.col("same") <= 4 * F.col("m")) | F.lit(not going)
+        few = F.col("m") * F.col("m") - F.col("same") <= 4 * F.col("m")
         left = written(placed.join(groups.select("g", "hub", few.alias("few")), "g"))
         small, large = left.filter("few"), left.filter("not few")
         right = small.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("shared").alias("other_shared"), F.col("root").alias("other"))
@@ -130,10 +153,14 @@ def _links(grouped: DataFrame, items: DataFrame) -> DataFrame:
         found.append(links)
         grouped = large.select("g", "key", "n", "shared")
         if grouped.isEmpty():
-            return functools.reduce(DataFrame.union, found)
-        going = 20 * links.count() > grouped.select("key").distinct().count()
+            break
         labels = _hooked(labels, links)
+        members = grouped.select("key", "n").distinct()
+        if 20 * links.count() <= members.count():
+            found.append(written(_verified(_rare_first(members.join(labels, "key"), items), items)))
+            break
         turn += 1
+    return functools.reduce(DataFrame.union, found)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
