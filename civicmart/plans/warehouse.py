@@ -227,7 +227,7 @@ def build_warehouse(requests: DataFrame, staging: DataFrame) -> Warehouse:
 # --- publishing ---------------------------------------------------------------------------
 #
 # Each refresh writes a new version folder, then publishes it by adding a new pointer file
-# named after the version. Readers take the greatest pointer name, so a half-written version
+# named after the version, which is written under another name and renamed when complete. Readers take the greatest pointer name, so a half-written version
 # is never seen and the previous one stays readable until the new pointer exists. Nothing
 # written by an earlier run is ever removed; a failed refresh removes only its own folder.
 
@@ -280,12 +280,14 @@ def publish_warehouse(spark: SparkSession, wh: Warehouse, root: str, extra: dict
             fs.delete(p, True)
         raise
     record = {"version": version, "folder": target, "tables": WAREHOUSE_TABLES + sorted(extra or {})}
-    fs, pointer, _ = _fs(spark, os.path.join(root, _POINTERS, f"{version}.json"))
-    out = fs.create(pointer, False)
+    fs, unfinished, jvm = _fs(spark, os.path.join(root, _POINTERS, f"{version}.part"))
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(json.dumps(record).encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, jvm.org.apache.hadoop.fs.Path(os.path.join(root, _POINTERS, f"{version}.json"))):
+        raise OSError(f"could not publish {target}")
     return target
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from civicmart.plans import batches as bt
 from civicmart.plans.requests import current_requests
-from civicmart.plans.warehouse import build_warehouse, publish_warehouse, read_pointer, read_published
+from civicmart.plans.warehouse import build_warehouse, create_warehouse, publish_warehouse, read_pointer, read_published
 from civicmart.schemas import REQUEST_COLUMNS
 from civicmart.sources.csv_io import export_history_csv
 from civicmart.sources.records import parse_request_records
@@ -158,8 +159,22 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
+def test_half_written_pointer_keeps_previous_version(spark, monkeypatch):
+    root = _scratch()
+    first = create_warehouse(spark, root)
+
+    def fail(record):
+        raise OSError("made-up failure while the pointer is written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("civicmart.plans.warehouse.json", SimpleNamespace(dumps=fail))
+        with pytest.raises(OSError):
+            create_warehouse(spark, root)
+    assert read_pointer(spark, root)["folder"] == first
+    assert create_warehouse(spark, root) == read_pointer(spark, root)["folder"] != first
+
+
 def test_create_warehouse_publishes_empty_fixed_schemas(spark):
-    from civicmart.plans.warehouse import create_warehouse
     from civicmart.schemas import WAREHOUSE_SCHEMAS
 
     root = _scratch()
