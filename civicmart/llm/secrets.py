@@ -29,7 +29,7 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ENCODED = re.compile(r"(?:[A-Za-z0-9+/_-]{40,}\r?\n)*[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{1,64}(?![A-Za-z0-9+/_-]))?={0,2}")
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{40})(?:[A-Za-z0-9+/_-]{40,}+\r?\n(?!-----))*+(?:(?<=\n)[A-Za-z0-9+/_-]{1,64}(?![A-Za-z0-9+/_-])|[A-Za-z0-9+/_-]{40,}+)?+={0,2}")
 
 FOUND = "array<struct<kind:string,start:int,stop:int>>"
 
@@ -88,6 +88,54 @@ def key_material(data: bytes) -> bool:
     return bool(inner) and len(inner) >= 2 and {t for t, _, _ in inner} <= {0x02, 0x03, 0x04, 0x30, 0xA0, 0xA1} and inner[0][0] in (0x02, 0x30)
 
 
+def _ends(data: bytes, size: int) -> list[int]:
+    """Where a key that starts `data` may end, the farthest first, among `size` bytes in all."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for skipped in (0, 0, 0, 4, 0):  # cipher, key derivation and its options; after the number of keys, both keys
+            at += skipped
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+        return [at, size] if at <= size else [size]
+    if data[:1] == b"\x30" and len(data) > 1:
+        n = data[1] & 0x7F if data[1] & 0x80 else 0
+        end = 2 + n + (int.from_bytes(data[2 : 2 + n], "big") if n else data[1])
+        return [end] if n <= 4 and end <= size else []
+    ends, at = [], 0
+    if data[:3] == b"\0\0\0" and data[4:8] in (b"ssh-", b"ecds"):
+        while at + 4 <= len(data) and (at := at + 4 + int.from_bytes(data[at : at + 4], "big")) <= size:
+            ends.append(at)
+    return ends[::-1]
+
+
+def encoded_keys(text: str) -> list[tuple[int, int]]:
+    """(start, stop) of the keys in base64. A key starts a run of encoded lines or one of its
+    lines, and ends with a line: its own lengths tell which, whatever the next line holds."""
+    found = []
+    for m in ENCODED.finditer(text):
+        lines = [(m.start() + x.start(), m.start() + x.end()) for x in re.finditer(r"[^\r\n=]+", m[0])]
+        plain = re.sub(r"[\r\n=]", "", m[0])
+        stops, at = {}, 0  # places in `plain` where lines end, and the same places in the text
+        for a, b in lines:
+            at += b - a
+            stops[at] = b
+        if text[b : b + 1] == "=":
+            stops[at] = m.end()
+        at = after = 0
+        for a, b in lines:
+            if a >= after and plain[at] in "MAb":
+                head = decoded(plain[at : at + 24])
+                if head.startswith(b"openssh-key-v1\0") or head[4:8] in (b"ssh-", b"ecds"):
+                    head = decoded(plain[at : len(plain) - ((len(plain) - at) % 4 == 1)])  # one sign alone is no byte
+                for end in _ends(head, (len(plain) - at) * 3 // 4):
+                    stop = at + -(-end * 4 // 3)
+                    if stop in stops and key_material(decoded(plain[at:stop])):
+                        after = stops[stop]
+                        found.append((a, after))
+                        break
+            at += b - a
+    return found
+
+
 def scan(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, stop) of every secret in a text, in the order of their starts."""
     found: list[tuple[str, int, int]] = []
@@ -104,7 +152,7 @@ def scan(text: str) -> list[tuple[str, int, int]]:
         found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if signed_token(m[0])]
     # Encoded keys start with a DER sequence, a field length or the OpenSSH name.
     if any(start in text for start in ("MI", "MC", "MH", "MF", "AAAA", "b3Blbn")):
-        found += [("key", *m.span()) for m in ENCODED.finditer(text) if key_material(decoded(m[0]))]
+        found += [("key", *span) for span in encoded_keys(text)]
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(found, key=lambda s: (s[1], order[s[0]], s[2]))
 

@@ -3,6 +3,7 @@ made up for the tests."""
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 
@@ -57,8 +58,6 @@ def test_reliable_labelers_decide_on_further_spans():
 def test_secrets_are_confirmed_by_structure():
     header = "eyJhbGciOiJIUzI1NiJ9.e30.c2ln"  # {"alg":"HS256"}
     der = bytes([0x30, 44, 2, 1, 0, 4, 39]) + bytes(39)
-    import base64
-
     key = base64.b64encode(der).decode()
     text = f"é {header} eyJub3QianNvbg.e30.x {key} password=abcdefgh token: 'short' AKIAABCDEFGHIJKL"
     found = {(kind, text[a:b]) for kind, a, b in secrets.scan(text)}
@@ -66,6 +65,27 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.scan("") == []
 
 
+def _made_up_key(size: int) -> str:
+    """A DER sequence of `size` bytes in base64, with zeros for the key; made up for the test."""
+    return base64.b64encode(bytes([0x30, size - 2, 2, 1, 0, 4, size - 7]) + bytes(size - 7)).decode()
+
+
+def test_keys_end_where_their_lengths_say():
+    one, two = _made_up_key(48), _made_up_key(45)
+    wrapped = _made_up_key(114)
+    wrapped = f"{wrapped[:64]}\n{wrapped[64:]}"
+    blob = base64.b64encode(b"\0\0\0\x0bssh-ed25519\0\0\0\x20" + bytes(32)).decode()
+    mark = "MIIB"  # other text of the page
+    for text, keys in [
+        (f"{mark}\n-----BEGIN PRIVATE KEY-----\n{one}\n-----END PRIVATE KEY-----\n", [one]),
+        (f"{mark} {wrapped}\n-----END PRIVATE KEY-----", [wrapped]),
+        (f"{mark} {one}\nnext words", [one]),
+        (f"{mark} {one}\n{two}\n{wrapped}\nx", [one, two, wrapped]),
+        (f"ssh-ed25519 {blob}\nssh-ed25519 {blob}\n", [blob, blob]),
+    ]:
+        assert [text[a:b] for kind, a, b in secrets.scan(text) if kind == "key"] == keys
+
+
 def test_encoding_equals_the_public_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         merger = bpe.merger(file.read())
