@@ -28,6 +28,7 @@ NAMES = ("password", "passwd", "secret", "token", "api")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}+")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{40})(?:[A-Za-z0-9+/_-]{40,}+\r?\n(?!-----))*+(?:(?<=\n)[A-Za-z0-9+/_-]{1,64}(?![A-Za-z0-9+/_-])|[A-Za-z0-9+/_-]{40,}+)?+={0,2}")
 
@@ -122,7 +123,7 @@ def encoded_keys(text: str) -> list[tuple[int, int]]:
             stops[at] = m.end()
         at = after = 0
         for a, b in lines:
-            if a >= after and plain[at] in "MAb":
+            if a >= after and plain[at] in "MAb":  # a DER sequence, a field length or the OpenSSH name
                 head = decoded(plain[at : at + 24])
                 if head.startswith(b"openssh-key-v1\0") or head[4:8] in (b"ssh-", b"ecds"):
                     head = decoded(plain[at : len(plain) - ((len(plain) - at) % 4 == 1)])  # one sign alone is no byte
@@ -144,15 +145,13 @@ def scan(text: str) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        if len(m[0]) >= 64 and len(m[0]) % 2 == 0 and key_material(bytes.fromhex(m[0])):
-            found.append(("key", *m.span()))
+    found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    # A run in lower case may be a key although capitals stand beside it.
+    runs = {m.span() for pattern in (HEX, HEX_KEY) for m in pattern.finditer(text) if len(m[0]) >= 64 and len(m[0]) % 2 == 0}
+    found += [("key", a, b) for a, b in runs if key_material(bytes.fromhex(text[a:b]))]
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if signed_token(m[0])]
-    # Encoded keys start with a DER sequence, a field length or the OpenSSH name.
-    if any(start in text for start in ("MI", "MC", "MH", "MF", "AAAA", "b3Blbn")):
-        found += [("key", *span) for span in encoded_keys(text)]
+    found += [("key", *span) for span in encoded_keys(text)]
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(found, key=lambda s: (s[1], order[s[0]], s[2]))
 

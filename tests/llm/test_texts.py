@@ -86,6 +86,14 @@ def test_keys_end_where_their_lengths_say():
         assert [text[a:b] for kind, a, b in secrets.scan(text) if kind == "key"] == keys
 
 
+def test_keys_of_every_size_and_in_capital_hexadecimal():
+    for size in range(40, 120):
+        key = _made_up_key(size)
+        capitals = base64.b64decode(key).hex().upper()
+        for text in (key, capitals, capitals.lower()):
+            assert ("key", 2, 2 + len(text)) in secrets.scan(f"= {text} .")
+
+
 def test_encoding_equals_the_public_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         merger = bpe.merger(file.read())
