@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.llm import bpe, embeddings, language, lines, mixing, ngram_join, personal, quality, secrets
+from civicmart.llm import bpe, embeddings, exact_copies, language, lines, mixing, ngram_join, personal, quality, secrets
 from civicmart.sources.tables import load
 
 
@@ -68,3 +68,10 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier line exactly or nearly."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.deduplicate(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of equal texts, the document of it that stays, and a hash of its text."""
+    docs = load(spark, tables_dir, "documents").withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    found = exact_copies.find(docs, also=["text_sha256"])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
