@@ -17,6 +17,7 @@ from civicmart.functions.text import (
     to_long,
 )
 from civicmart.functions.time import (
+    exact_seconds,
     lagged_window,
     minutes_between,
     month_start,
@@ -31,6 +32,7 @@ __all__ = [
     "borough_norm",
     "cut",
     "drop_suffix",
+    "exact_seconds",
     "fold_key",
     "is_blank",
     "keep_suffix",

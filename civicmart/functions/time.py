@@ -28,15 +28,20 @@ def parse_ts(c: Column | str, date_alone: bool = True) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
 
 
-def whole_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from start to end, truncated toward zero.
+def exact_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds from start to end, with their fraction.
 
     Zone-less timestamps are subtracted as they stand, so that clock changes of the session's
     time zone play no part.
     """
     gap = _c(end) - _c(start)
     part = lambda unit: F.extract(F.lit(unit), gap)
-    return (part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")).cast("bigint")
+    return part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
+
+
+def whole_seconds(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from start to end, truncated toward zero."""
+    return exact_seconds(start, end).cast("bigint")
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
@@ -70,9 +75,9 @@ def month_start(d: Column | str) -> Column:
     return F.trunc(F.to_date(_c(d)), "month")
 
 
-def lagged_window(as_of: Column | str, from_hours: int = 48, to_hours: int = 24):
-    """The (start, end) bounds from_hours and to_hours before as_of, cut to whole seconds."""
-    t = F.date_trunc("second", _c(as_of)).cast("timestamp_ntz")
-    start = t - F.expr(f"INTERVAL {from_hours} HOURS")
-    end = t - F.expr(f"INTERVAL {to_hours} HOURS")
-    return start, end
+def lagged_window(as_of: Column | str, from_hours: int = 48, to_hours: int = 24) -> tuple[Column, Column]:
+    """The (start, end) bounds from_hours and to_hours before the zone-less `as_of`, cut to whole seconds."""
+    # Without date_trunc, which goes through the session's time zone and its clock changes.
+    t = _c(as_of)
+    t = t - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), t) % 1)
+    return t - F.make_dt_interval(hours=F.lit(from_hours)), t - F.make_dt_interval(hours=F.lit(to_hours))

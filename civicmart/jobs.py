@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.plans import income, reports, requests as rq, warehouse
-from civicmart.schemas import INCOME_LEVELS
+from civicmart.schemas import INCOME_LEVELS, REQUEST_COLUMNS
 from civicmart.session import fresh_dir
 from civicmart.sources import tables
 
@@ -334,6 +334,18 @@ def incremental_fact_refresh(spark, tables_dir):
     return warehouse.read_published(spark, root)["fact_table"]
 
 
+def load_request_files(spark, tables_dir):
+    """Leave each landed page as a headed file of its own, load all files into one history table
+    and return it read back."""
+    from civicmart.sources import csv_io
+
+    root = fresh_dir(spark, "request_files")
+    csv_io.write_page_files(tables.batches(spark, tables_dir), os.path.join(root, "files"))
+    loaded = csv_io.read_headed_files(spark, os.path.join(root, "files")).withColumn("batch_id", csv_io.batch_of(F.col("file")))
+    loaded.select("batch_id", *REQUEST_COLUMNS, "extra").write.parquet(os.path.join(root, "history"))
+    return spark.read.parquet(os.path.join(root, "history"))
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 def _stream_dirs(spark, name):

@@ -3,7 +3,7 @@ WITH pages AS (SELECT *, from_json(body, '["json"]') AS arr FROM request_batches
 elems AS (SELECT batch_id, feed_id, window_start, window_end, fetched_at, page_no, e, CAST(i AS INTEGER) AS element_index
           FROM (SELECT *, unnest(arr) AS e, unnest(range(len(arr))) AS i FROM pages)),
 objs AS (SELECT * FROM elems WHERE json_type(e) = 'OBJECT'),
-c AS (SELECT feed_id, window_start, fetched_at, window_end, (CASE WHEN regexp_full_match(json_extract_string(e, '$."created_date"'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?') THEN TRY_CAST(replace(json_extract_string(e, '$."created_date"'), 'T', ' ') AS TIMESTAMP) END) AS created FROM objs),
+c AS (SELECT feed_id, window_start, fetched_at, window_end, (CASE WHEN regexp_full_match(json_extract_string(e, '$."created_date"'), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?') THEN TRY_CAST(replace(json_extract_string(e, '$."created_date"'), 'T', ' ') AS TIMESTAMP) END) AS created FROM objs),
 agg AS (SELECT feed_id, window_start, fetched_at,
   count(*) FILTER (WHERE created >= window_start AND created <= window_end) AS in_window,
   count(*) FILTER (WHERE created < window_start) AS early,

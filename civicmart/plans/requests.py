@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicmart.functions import (
     borough_norm,
+    exact_seconds,
     is_blank,
     minutes_between,
     month_start,
@@ -215,7 +216,7 @@ def open_backlog_by_agency(current: DataFrame, as_of: str = "2022-09-30T00:00:00
         & (F.col("created") <= t)
         & (F.col("_blank") | (F.col("closed").isNotNull() & (F.col("closed") > t)))
     )
-    age_days = F.timestamp_diff("MICROSECOND", F.col("created"), t) / F.lit(86_400_000_000.0)
+    age_days = exact_seconds("created", t).cast("double") / F.lit(86_400.0)
     return open_rows.groupBy("agency").agg(
         F.count(F.lit(1)).alias("open_requests"),
         F.min("created").alias("oldest_created"),
