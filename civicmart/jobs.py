@@ -7,13 +7,14 @@ session's checkpoint root and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.plans import income, reports, requests as rq, warehouse
-from civicmart.schemas import INCOME_LEVELS, REQUEST_COLUMNS
+from civicmart.plans import income, places, reports, requests as rq, warehouse
+from civicmart.schemas import INCOME_COLUMNS, INCOME_LEVELS, REQUEST_COLUMNS
 from civicmart.session import fresh_dir
 from civicmart.sources import tables
 
@@ -21,6 +22,10 @@ from civicmart.sources import tables
 WINDOW_START = "2021-01-01T00:00:00"
 WINDOW_END = "2021-12-31T23:59:59"
 
+# The daily pulls whose windows cover the request history.
+FIRST_RUN = dt.datetime(2020, 1, 3)
+LAST_RUN = dt.datetime(2022, 10, 2)
+
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rq.current_requests(tables.requests(spark, tables_dir))
@@ -118,6 +123,26 @@ def cap_window_rows(spark, tables_dir):
     return rq.cap_window_rows(tables.requests(spark, tables_dir), WINDOW_START, WINDOW_END, 10000)
 
 
+def daily_request_pull(spark, tables_dir):
+    """Pull each day's requests from the service's records into a new history, for every run of FIRST_RUN to LAST_RUN."""
+    from civicmart.plans import daily_pull
+
+    history = os.path.join(fresh_dir(spark, "daily_pull"), "history")
+    return daily_pull.pull(tables.requests(spark, tables_dir), FIRST_RUN, LAST_RUN, history)
+
+
+def income_at_creation(spark, tables_dir):
+    return places.income_at_creation(_current(spark, tables_dir), tables.income_pages(spark, tables_dir))
+
+
+def repair_request_locations(spark, tables_dir):
+    return places.repair_request_locations(_current(spark, tables_dir))
+
+
+def recurring_problems_by_agency(spark, tables_dir):
+    return places.recurring_problems_by_agency(_current(spark, tables_dir))
+
+
 # --- income pages and staging ------------------------------------------------------------
 
 def html_table_rows(spark, tables_dir):
@@ -127,12 +152,12 @@ def html_table_rows(spark, tables_dir):
 
 
 def scrape_income_tables(spark, tables_dir):
-    """Scrape every page, write one headed CSV table per level (five columns, by page), read back."""
+    """Scrape every page and write its income tables as headed CSV files of the five income columns, one folder per level and page."""
     out = fresh_dir(spark, "scrape_income_tables")
     scraped = income.scrape_income_tables(tables.income_pages(spark, tables_dir)).cache()
     for level in INCOME_LEVELS:
         (scraped.filter(F.col("geo_level") == level)
-         .select("page_id", "row_idx", "location", "all_households", "families", "families_with_children", "families_without_children")
+         .select("page_id", *INCOME_COLUMNS)
          .write.mode("overwrite").partitionBy("page_id").option("header", True).option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(os.path.join(out, level)))
@@ -147,9 +172,12 @@ def repair_income_staging(spark, tables_dir):
     """Repair staging and write one named table per level; return all three read back."""
     out = fresh_dir(spark, "repair_income_staging")
     repaired = income.repair_income_staging(tables.income_staging(spark, tables_dir))
-    repaired.write.partitionBy("level").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("level", "location", "all_households", "families", "families_with_children", "families_without_children")
+    found = None
+    for level in INCOME_LEVELS:
+        repaired.filter(F.col("level") == level).select(*INCOME_COLUMNS).write.parquet(os.path.join(out, level))
+        back = spark.read.parquet(os.path.join(out, level)).select(F.lit(level).alias("level"), *INCOME_COLUMNS)
+        found = back if found is None else found.unionByName(back)
+    return found
 
 
 def parse_median_income(spark, tables_dir):
@@ -166,32 +194,39 @@ def _warehouse(spark, tables_dir) -> warehouse.Warehouse:
     return warehouse.build_warehouse(tables.requests(spark, tables_dir), tables.income_staging(spark, tables_dir))
 
 
+def _replaced(spark, name: str, table: DataFrame) -> DataFrame:
+    """Write one warehouse table whole, in its declared form, and read it back."""
+    out = os.path.join(fresh_dir(spark, "warehouse_tables"), name)
+    warehouse.conform(table, name).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def build_dim_date(spark, tables_dir):
-    return warehouse.dim_date(tables.requests(spark, tables_dir))
+    return _replaced(spark, "dim_date", warehouse.dim_date(tables.requests(spark, tables_dir)))
 
 
 def build_dim_agency(spark, tables_dir):
-    return warehouse.dim_agency(tables.requests(spark, tables_dir))
+    return _replaced(spark, "dim_agency", warehouse.dim_agency(tables.requests(spark, tables_dir)))
 
 
 def build_dim_incident(spark, tables_dir):
-    return warehouse.dim_incident(tables.requests(spark, tables_dir))
+    return _replaced(spark, "dim_incident", warehouse.dim_incident(tables.requests(spark, tables_dir)))
 
 
 def build_dim_income_borough(spark, tables_dir):
-    return warehouse.dim_income_borough(tables.income_staging(spark, tables_dir))
+    return _replaced(spark, "dim_income_borough", warehouse.dim_income_borough(tables.income_staging(spark, tables_dir)))
 
 
 def build_dim_income_district(spark, tables_dir):
-    return warehouse.dim_income_district(tables.income_staging(spark, tables_dir))
+    return _replaced(spark, "dim_income_district", warehouse.dim_income_district(tables.income_staging(spark, tables_dir)))
 
 
 def build_dim_income_zipcode(spark, tables_dir):
-    return warehouse.dim_income_zipcode(tables.income_staging(spark, tables_dir))
+    return _replaced(spark, "dim_income_zipcode", warehouse.dim_income_zipcode(tables.income_staging(spark, tables_dir)))
 
 
 def build_fact_table(spark, tables_dir):
-    return _warehouse(spark, tables_dir)["fact_table"]
+    return _replaced(spark, "fact_table", _warehouse(spark, tables_dir)["fact_table"])
 
 
 def refresh_warehouse(spark, tables_dir):
@@ -201,6 +236,22 @@ def refresh_warehouse(spark, tables_dir):
     )
 
 
+def publish_declared_schema(spark, tables_dir):
+    """Publish the warehouse and report every column as it was published."""
+    root = fresh_dir(spark, "warehouse")
+    warehouse.publish_warehouse(spark, _warehouse(spark, tables_dir), root)
+    return warehouse.column_report(warehouse.read_published(spark, root))
+
+
+def refresh_dashboard(spark, tables_dir):
+    """Bring warehouse and dashboard up to date from history, landed pages and income pages."""
+    from civicmart.plans import dashboard
+
+    return dashboard.refresh_dashboard(
+        spark, tables.requests(spark, tables_dir), tables.batches(spark, tables_dir), tables.income_pages(spark, tables_dir), fresh_dir(spark, "warehouse")
+    )
+
+
 def incidents_by_borough(spark, tables_dir):
     return reports.incidents_by_location(_warehouse(spark, tables_dir), "borough")
 

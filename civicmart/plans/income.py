@@ -80,6 +80,21 @@ def scrape_income_tables(
     return s.withColumn("location", F.explode(names)).select("page_id", "geo_level", "row_idx", *INCOME_COLUMNS)
 
 
+def scrape_dated(pages: DataFrame) -> DataFrame:
+    """The scraped rows of every distinct page with its fetched_at and html, also where pages share an id."""
+    keyed = pages.distinct().withColumn("_key", F.xxhash64("page_id", "fetched_at", "url", "html"))
+    rows = scrape_income_tables(keyed.withColumn("page_id", F.col("_key")).drop("_key")).withColumnRenamed("page_id", "_key")
+    return rows.join(keyed.select("_key", "page_id", "fetched_at", "html"), "_key")
+
+
+def newest_income(pages: DataFrame) -> DataFrame:
+    """The income rows (level and the five income columns) of the newest page that has any: the one
+    fetched last, then with the largest id, then with the greatest text."""
+    rows = scrape_dated(pages)
+    newest = rows.agg(F.max_by("_key", F.struct("fetched_at", "page_id", "html")).alias("_key"))
+    return rows.join(newest, "_key", "left_semi").select(F.col("geo_level").alias("level"), *INCOME_COLUMNS)
+
+
 def repair_income_staging(staging: DataFrame, levels: dict[str, str] = STAGING_LEVELS) -> DataFrame:
     """Staged income rows named and levelled, with header rows loaded as data removed."""
     level = None

@@ -7,7 +7,7 @@ per request number with `current_requests`, then aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions import (
@@ -37,8 +37,9 @@ def current_requests(requests: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_b.{c}").alias(c) for c in REQUEST_COLUMNS], "versions")
 
 
-def request_durations(current: DataFrame) -> DataFrame:
-    """Minutes to close per current request, with open, unparsed and negative states apart."""
+def request_durations(current: DataFrame, *also: Column | str) -> DataFrame:
+    """Minutes to close per current request, with open, unparsed and negative states apart; `also`
+    names further columns."""
     created = parse_ts("created_date")
     closed = parse_ts("closed_date")
     minutes = minutes_between(created, closed)
@@ -54,6 +55,7 @@ def request_durations(current: DataFrame) -> DataFrame:
         .when(minutes < 0, "negative")
         .otherwise("closed")
         .alias("state"),
+        *also,
     )
 
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from civicmart.functions import (
     cut,
@@ -37,7 +38,9 @@ from civicmart.schemas import (
     NAME_WIDTH,
     REQUEST_COLUMNS,
     TEXT_WIDTH,
+    WAREHOUSE_SCHEMAS,
     WAREHOUSE_TABLES,
+    WAREHOUSE_WIDTHS,
 )
 
 
@@ -85,16 +88,25 @@ def _income_dim(repaired: DataFrame, level: str, id_col: str, name_col: str,
     return number_small(members, id_col, order).select(id_col, name_col, "median_income")
 
 
+def income_dimensions(income: DataFrame) -> dict[str, DataFrame]:
+    """The three income dimensions over income rows (level, location, all_households)."""
+    return {
+        "dim_income_borough": _income_dim(income, "borough", "borough_id", "borough_name"),
+        "dim_income_district": _income_dim(income, "district", "district_id", "district_name"),
+        "dim_income_zipcode": _income_dim(income, "zipcode", "zipcode_id", "zipcode"),
+    }
+
+
 def dim_income_borough(staging: DataFrame) -> DataFrame:
-    return _income_dim(repair_income_staging(staging), "borough", "borough_id", "borough_name")
+    return income_dimensions(repair_income_staging(staging))["dim_income_borough"]
 
 
 def dim_income_district(staging: DataFrame) -> DataFrame:
-    return _income_dim(repair_income_staging(staging), "district", "district_id", "district_name")
+    return income_dimensions(repair_income_staging(staging))["dim_income_district"]
 
 
 def dim_income_zipcode(staging: DataFrame) -> DataFrame:
-    return _income_dim(repair_income_staging(staging), "zipcode", "zipcode_id", "zipcode")
+    return income_dimensions(repair_income_staging(staging))["dim_income_zipcode"]
 
 
 _INCIDENT_ATTRS = [
@@ -201,27 +213,30 @@ class Warehouse:
         return self.tables[name]
 
 
-def build_dimensions(requests: DataFrame, staging: DataFrame) -> dict[str, DataFrame]:
-    dims = {
-        "dim_date": dim_date(requests),
-        "dim_agency": dim_agency(requests),
-        "dim_incident": dim_incident(requests),
-        "dim_income_borough": dim_income_borough(staging),
-        "dim_income_district": dim_income_district(staging),
-        "dim_income_zipcode": dim_income_zipcode(staging),
-    }
+def dimensions_of(requests: DataFrame, income: DataFrame) -> dict[str, DataFrame]:
+    """The six dimensions over request rows and income rows (level, location, all_households)."""
+    dims = {"dim_date": dim_date(requests), "dim_agency": dim_agency(requests), "dim_incident": dim_incident(requests)}
+    dims |= income_dimensions(income)
     # The small dimensions are read several times (lookups, reports); keep them once.
-    for name in ("dim_date", "dim_agency", "dim_income_borough", "dim_income_district", "dim_income_zipcode"):
+    for name in dims.keys() - {"dim_incident"}:
         dims[name] = dims[name].cache()
     return dims
 
 
-def build_warehouse(requests: DataFrame, staging: DataFrame) -> Warehouse:
+def build_dimensions(requests: DataFrame, staging: DataFrame) -> dict[str, DataFrame]:
+    """The six dimensions over request rows and staged income files."""
+    return dimensions_of(requests, repair_income_staging(staging))
+
+
+def warehouse_of(requests: DataFrame, income: DataFrame) -> Warehouse:
     """All seven tables, dimensions first; the fact is numbered from checkpointed rows."""
-    dims = build_dimensions(requests, staging)
-    tables = dict(dims)
-    tables["fact_table"] = fact_table(requests, dims)
-    return Warehouse(tables)
+    dims = dimensions_of(requests, income)
+    return Warehouse(dims | {"fact_table": fact_table(requests, dims)})
+
+
+def build_warehouse(requests: DataFrame, staging: DataFrame) -> Warehouse:
+    """The warehouse over request rows and staged income files."""
+    return warehouse_of(requests, repair_income_staging(staging))
 
 
 # --- publishing ---------------------------------------------------------------------------
@@ -263,12 +278,12 @@ def _new_version_name() -> str:
 
 
 def publish_warehouse(spark: SparkSession, wh: Warehouse, root: str, extra: dict[str, DataFrame] | None = None) -> str:
-    """Write all tables to a new version folder, then publish it; returns that folder."""
+    """Write all tables, in their declared form, to a new version folder, then publish it; returns that folder."""
     version = _new_version_name()
     target = os.path.join(root, _VERSIONS, version)
     try:
         for name in WAREHOUSE_TABLES:
-            df = wh[name]
+            df = conform(wh[name], name)
             if name == "dim_incident":
                 df = df.repartitionByRange("incident_id").sortWithinPartitions("incident_id")
             df.write.mode("errorifexists").parquet(os.path.join(target, name))
@@ -311,24 +326,37 @@ def refresh_warehouse(spark: SparkSession, requests: DataFrame, staging: DataFra
     return out
 
 
-def conform(df: DataFrame, table: str, widths: dict[str, int] | None = None) -> DataFrame:
-    """Cast and order `df`'s columns to the fixed schema of warehouse `table`, cutting text
-    columns to `widths` where given; values that do not cast become NULL."""
-    from civicmart.schemas import WAREHOUSE_SCHEMAS
+def column_width(field: StructField) -> int | None:
+    """The declared width of a text column of the warehouse; None for numbers."""
+    return WAREHOUSE_WIDTHS.get(field.name, TEXT_WIDTH) if isinstance(field.dataType, StringType) else None
 
-    schema = WAREHOUSE_SCHEMAS[table]
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name).try_cast(field.dataType)
-        if widths and field.name in widths:
-            c = cut(c, widths[field.name])
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """`df` with exactly the declared columns of a warehouse table, in their order and of their types,
+    texts cut to their width. Values that do not convert become null; a missing column is an error."""
+    return df.select(*[cut(F.col(f.name).try_cast(f.dataType), column_width(f)).alias(f.name) for f in WAREHOUSE_SCHEMAS[table].fields])
+
+
+def column_report(wh: Warehouse) -> DataFrame:
+    """One row per column of the seven tables: its place, type and declared width, its nulls and the
+    length of its longest text. Each table is read once."""
+    found = None
+    for name in WAREHOUSE_TABLES:
+        fields = wh[name].schema.fields
+        measured = []
+        for i, f in enumerate(fields):
+            longest = F.max(F.length(f.name)) if isinstance(f.dataType, StringType) else F.lit(None)
+            measured.append(F.struct(
+                F.lit(name).alias("table_name"), F.lit(i + 1).alias("column_no"), F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("column_type"), F.lit(column_width(f)).cast("int").alias("max_length"),
+                F.count_if(F.col(f.name).isNull()).alias("nulls"), longest.cast("int").alias("longest"),
+            ))
+        rows = wh[name].agg(F.array(*measured).alias("c")).select(F.inline("c"))
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def create_warehouse(spark: SparkSession, root: str) -> str:
     """Publish an empty warehouse: the seven tables with their fixed schemas and no rows."""
-    from civicmart.schemas import WAREHOUSE_SCHEMAS
-
     empty = {name: spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]) for name in WAREHOUSE_TABLES}
     return publish_warehouse(spark, Warehouse(empty), root)

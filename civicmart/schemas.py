@@ -106,6 +106,9 @@ WAREHOUSE_SCHEMAS = {
     "fact_table": FACT_SCHEMA,
 }
 
+# Width of each text column of the warehouse; TEXT_WIDTH where none is named.
+WAREHOUSE_WIDTHS = {"agency_code": AGENCY_CODE_WIDTH, "date_string": 45, "borough_name": NAME_WIDTH, "district_name": NAME_WIDTH, "zipcode": NAME_WIDTH}
+
 STAGING_SCHEMA = StructType(
     [StructField("source_file", StringType())] + [StructField(f"col{i}", StringType()) for i in range(5)]
 )
