@@ -1,10 +1,11 @@
 """Fuzzy deduplication of lines by MinHash, with built-in functions only.
 
-Equal lines are grouped first. For its signature, a distinct line's runs of twelve characters
-that start at a word are hashed and reduced to minima under several hash functions; lines that
-agree on three minima at once are candidates, verified by the exact Jaccard similarity of all
-their runs of six characters. Verified pairs are joined into components, and each component keeps
-its first line, by doc_id and place.
+Equal lines are grouped first. For its signature, a distinct line's runs of eight characters are
+hashed and reduced to minima under several hash functions. Runs start at characters that the text
+itself picks: all but most small letters. So lines with and without spaces, in any script, count
+from end to end. Lines that agree on three minima at once are candidates, verified by the exact
+Jaccard similarity of all their runs of six characters. Verified pairs are joined into components,
+and each component keeps its first line, by doc_id and place.
 """
 
 from __future__ import annotations
@@ -13,15 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.operators.components import connected_components
-from civicmart.session import checkpoint_root
+from civicmart.session import written
 
 PERCENT = 80  # Jaccard similarity of the lines' character shingles
 WIDTH = 6  # characters of a shingle
-LONG = 12  # characters of a signature's shingle: about two words, so that common words alone make no candidates
+LONG = 8  # characters of a signature's shingle: longer than most words, so that common words alone make no candidates
 BANDS, ROWS = 10, 3  # 1 in 800 pairs that agree in 80 % of their long shingles is missed
-AT_WORDS = rf"(?s)(?=(.{{1,{LONG}}}))[^\x20\t]*+[\x20\t]*+"  # takes a word and the space after it
+HUBS = 8  # lines of a group that the others are compared with in one turn
+# Takes a character and the letters after it at which no shingle starts.
+PICKED = rf"(?s)(?=(.{{1,{LONG}}})).[ac-fh-jl-oq-uxz\u00df-\u00ff]*+"
 EVERYWHERE = rf"(?s)(?=(.{{{WIDTH}}}))"
-LEAST_CHARS = 20  # shorter lines are compared whole only
 
 
 def _key() -> Column:
@@ -42,45 +44,64 @@ def _minima() -> list[Column]:
     return [F.shiftright(F.min(F.col("h").bitwiseXOR(F.lit(m))), 32).cast("int").alias(f"m{i}") for i, m in enumerate(masks)]
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (src, dst) of line keys whose lines have similar enough shingles."""
-    needed = pairs.select(F.col("src").alias("key")).union(pairs.select("dst")).distinct()
-    texts = lines.select(_key().alias("key"), "line").join(needed, "key", "left_semi").dropDuplicates(["key"])
+def _groups(lines: DataFrame) -> DataFrame:
+    """(g, key): lines that agree on all minima of a band, where there are several."""
+    shingles = lines.select("key", F.explode(F.regexp_extract_all("line", F.lit(PICKED), F.lit(1))).alias("s")).select("key", F.xxhash64("s").alias("h"))
+    band = lambda b: F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)])
+    members = shingles.groupBy("key").agg(*_minima()).select("key", F.explode(F.array(*[band(b) for b in range(BANDS)])).alias("g"))
+    members = members.repartition("g")
+    several = members.groupBy("g").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
+    return members.join(several.select("g"), "g")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (src, dst) of line keys whose lines (key, line) have similar enough shingles."""
     one = texts.select(F.col("key").alias("src"), F.col("line").alias("a"))
     other = texts.select(F.col("key").alias("dst"), F.col("line").alias("b"))
     shingled = lambda line: F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1)), lambda s: F.xxhash64(s)))
     # common / (a + b - common) >= PERCENT / 100, with each line's shingles made once
     similar = lambda x: (100 + PERCENT) * F.size(F.array_intersect(x["a"], x["b"])) >= PERCENT * (F.size(x["a"]) + F.size(x["b"]))
+    # Shingles differ in number at least as lines do in length; lines too short for one are compared whole only.
+    n, m = F.length("a") - WIDTH + 1, F.length("b") - WIDTH + 1
     sets = F.array(F.struct(shingled("a").alias("a"), shingled("b").alias("b")))
-    return pairs.join(one, "src").join(other, "dst").filter(F.exists(sets, similar)).select("src", "dst")
+    return pairs.join(one, "src").join(other, "dst").filter((n > 0) & (m > 0) & F.exists(sets, similar)).select("src", "dst")
+
+
+def _components(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, component) of the lines in `groups`, linked where they are similar.
+
+    At first each line is compared once, with the smallest one of its groups. In each further turn,
+    the lines of a group are compared with its hubs that they are not connected with. Groups of up
+    to HUBS lines are so compared in full; larger ones get other hubs in each turn, which keeps the
+    work in proportion to their size, until a turn links fewer than one in a hundred of the lines compared.
+    """
+    ids = written(groups.select(F.col("key").alias("id")).distinct())
+    nearest = groups.join(groups.groupBy("g").agg(F.min("key").alias("hub")), "g").filter("key != hub").groupBy("key").agg(F.min("hub").alias("hub"))
+    tries = written(nearest.select(F.col("hub").alias("src"), F.col("key").alias("dst")))
+    tried, links, turn = tries, written(_similar(tries, texts)), 0
+    while True:
+        parts, turn = connected_components(ids, links), turn + 1
+        placed = groups.join(parts, F.col("key") == F.col("id")).select("g", "key", F.col("component").alias("root"))
+        sizes = placed.groupBy("g").agg(F.count(F.lit(1)).alias("m"), F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
+        placed = placed.join(sizes.select("g", "m"), "g")
+        hubs = placed.filter(F.pmod(F.xxhash64("key", F.lit(turn)), F.col("m")) < HUBS).select("g", F.col("key").alias("hub"), F.col("root").alias("other"))
+        apart = placed.join(hubs, "g").filter("root != other").select(F.least("key", "hub").alias("src"), F.greatest("key", "hub").alias("dst"))
+        tries = written(apart.distinct().join(tried, ["src", "dst"], "left_anti"))
+        found = written(_similar(tries, texts))
+        tried, links = tried.union(tries), links.union(found)
+        if found.count() * 100 <= tries.count():
+            return connected_components(ids, links)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(line_key, first_doc, first_line, n, root): the distinct lines of `docs` that have near or
-    exact repeats, where they first stand, how often, and the component's first place."""
-    checkpoint_root(docs.sparkSession)
-    lines = _lines(docs)
+    """(key, root, copies): the distinct lines of `docs` that have near or exact repeats, where the
+    first line of their component stands, and how many lines it has."""
     place = F.struct("doc_id", "line_no")
-    distinct = lines.groupBy(_key().alias("key")).agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    shingles = lines.filter(F.length("line") >= LEAST_CHARS).select(_key().alias("key"), F.explode(F.regexp_extract_all("line", F.lit(AT_WORDS), F.lit(1))).alias("s"))
-    shingles = shingles.select("key", F.xxhash64("s").alias("h"))
-    signatures = shingles.groupBy("key").agg(*_minima())
-    band = lambda b: F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)])
-    members = signatures.select("key", F.explode(F.array(*[band(b) for b in range(BANDS)])).alias("g")).repartition("g")
-    ends = members.groupBy("g").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
-    near = members.join(ends, "g")
-    hub = lambda end: near.filter(F.col("key") != F.col(end)).select(F.least("key", end).alias("src"), F.greatest("key", end).alias("dst"))
-    pairs = hub("lo").union(hub("hi")).distinct().checkpoint(eager=True)
-    # One pair for each line connects most groups; of the others, only those across components are left.
-    nearest = pairs.groupBy("dst").agg(F.min("src").alias("src")).select("src", "dst")
-    links = _verified(nearest, lines).checkpoint(eager=True)
-    ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
-    parts = connected_components(ids, links)
-    end = lambda name, part: parts.select(F.col("id").alias(name), F.col("component").alias(part))
-    apart = pairs.join(nearest, ["src", "dst"], "left_anti").join(end("src", "a"), "src").join(end("dst", "b"), "dst").filter("a != b").select("src", "dst")
-    links = links.union(_verified(apart, lines)).checkpoint(eager=True)
-    parts = connected_components(ids, links)
-    rows = distinct.join(parts.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    distinct = written(_lines(docs).groupBy(_key().alias("key")).agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"), F.any_value("line").alias("line")))
+    groups = written(_groups(distinct))
+    texts = written(distinct.select("key", "line").join(groups.select("key").distinct(), "key", "left_semi"))
+    parts = _components(groups, texts)
+    rows = distinct.select("key", "place", "n").join(parts.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = rows.groupBy("component").agg(F.min("place").alias("root"), F.sum("n").alias("copies")).filter("copies > 1")
     return rows.join(first, "component").select("key", "root", "copies")
 

@@ -66,6 +66,36 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert got == {1: (f"{line}\n\nx", 0), 2: (other, 2), 3: (None, 0), 4: ("", 1)}
 
 
+def _shingles(line: str) -> set[str]:
+    return {line[i : i + 6] for i in range(len(line) - 5)}
+
+
+def test_lines_with_and_without_spaces_find_their_near_copies(spark):
+    """Edited copies of made-up sentences, addresses and Chinese signs, all with one beginning."""
+    draw = random.Random(6)
+    kinds = [("all of these lines begin alike ", "abcdefghij klmnop qrstu vwxyz "), ("https://www.shop.example/", "abcdefghijklmnopqrstuvwxyz0123456789/-"), ("\u4e2d\u6587", "".join(map(chr, range(0x4E00, 0x4F00))))]
+    texts = []
+    for start, signs in kinds:
+        for _ in range(60):
+            line = start + "".join(draw.choices(signs, k=draw.randint(50, 90)))
+            texts.append(line)
+            for _ in range(3):
+                at = draw.randrange(len(line))
+                texts.append(line[:at] + "~" + line[at + 1 :])
+    draw.shuffle(texts)
+    sets = [_shingles(t) for t in texts]
+    removed = {r.doc_id for r in lines.deduplicate(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() if r.n_removed}
+    component = brute_force.components([frozenset(s) for s in sets])
+    expected = {i for i, c in enumerate(component) if c != i}
+    assert removed <= expected and len(removed) >= 0.97 * len(expected) and len(expected) > 400
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    rows = [(i, "two words", "a", i, -i, "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight long, _class long, n string")
+    assert sorted(tuple(r)[:6] for r in mixing.mix(docs).collect()) == rows
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
