@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from civicmart.llm.codepoints import LETTER, NONE, NUMBER, OTHER, SPACE, WHITE, Texts, chunks, classes
+from civicmart.llm.models import kept
 
 NO_PAIR = 1 << 62
-CACHED = 1_000_000  # slices kept per process, a few hundred bytes each
+CACHED = 64 << 20  # bytes of slices kept per process, with what Python needs to hold them
+OVERHEAD = 200  # bytes for each slice, its ids and their entry
 
 # An apostrophe that can open a contraction has a state of its own. It does so unless it
 # continues a run of other characters or follows a plain space, which the run takes in.
@@ -100,17 +102,20 @@ class Merger(dict):
 
     def __init__(self, vocabulary: bytes):
         super().__init__()
+        self.held = 0
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
 
     def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= CACHED:
+        if self.held >= CACHED:
             self.clear()
+            self.held = 0
         whole = self.ranks.get(piece)
         ids = [whole] if whole is not None else self.merged(piece)
         packed = self[piece] = np.array(ids, "<u4").tobytes()
+        self.held += len(piece) + len(packed) + OVERHEAD
         return packed
 
     def merged(self, piece: bytes) -> list[int]:
@@ -173,15 +178,9 @@ class Merger(dict):
         return np.cumsum([len(self.tokens[i]) for i in np.frombuffer(ids, "<u4").tolist()]).astype("<u4").tobytes()
 
 
-_mergers: dict[str, Merger] = {}
-
-
 def merger(vocabulary: bytes) -> Merger:
     """This process's merger for a vocabulary, kept from task to task."""
-    key = hashlib.sha256(vocabulary).hexdigest()
-    if key not in _mergers:
-        _mergers[key] = Merger(vocabulary)
-    return _mergers[key]
+    return kept(("merger", hashlib.sha256(vocabulary).digest()), lambda: Merger(vocabulary))
 
 
 class Tokenizer:

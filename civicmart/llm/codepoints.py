@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 22  # bytes of text handled at once, so that memory does not follow the batch size
+CHUNK = 1 << 20  # bytes of text handled at once, so that memory does not follow the batch size
 
 NONE, LETTER, NUMBER, OTHER, SPACE, WHITE = range(6)
 WHITE_SPACE = (*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)

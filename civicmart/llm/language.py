@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from civicmart.llm.codepoints import LETTER, chunks, classes
+from civicmart.llm.models import kept
 
 SAMPLE_TEXTS = 60  # labelled texts per language that the automata are built from
 SAMPLE_CHARS = 500  # code points taken of each
@@ -162,10 +163,9 @@ def _lower(codes: np.ndarray) -> np.ndarray:
     return _lower_table()[codes]
 
 
-@functools.lru_cache(maxsize=2)
 def parser(texts: Sample) -> Parser:
     """This process's automata for a sample, kept from task to task."""
-    return Parser(texts)
+    return kept(("parser", texts), lambda: Parser(texts))
 
 
 def predict(text: Column, texts: Sample) -> Column:

@@ -88,7 +88,8 @@ def mix(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.drop("size", "source_size", "target", "taken", "positions")
     slot, depth = _place()
-    sized = docs.withColumn("size", words(F.col(text))).withColumn("_slot", slot).withColumn("_depth", depth)
+    # The documents' columns travel as one value, which no column of the plan can clash with.
+    sized = docs.select(F.struct(*docs.columns).alias("_row"), "source", words(F.col(text)).alias("size"), slot.alias("_slot"), depth.alias("_depth"))
     slots = sized.groupBy("source", "_slot").agg(F.sum("size").alias("n"))
     sources = slots.groupBy("source").agg(F.sum("n").alias("source_size"), F.map_from_entries(F.collect_list(F.struct("_slot", "n"))).alias("n"))
     each = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.coalesce(F.try_element_at("n", i), F.lit(0)))
@@ -107,7 +108,7 @@ def mix(docs: DataFrame, text: str = "text") -> DataFrame:
     out = out.withColumn("_offset", offset)
     starts = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST - 1)), lambda k: F.col("_offset") + k * F.col("source_size")), lambda o: o < F.col("target"))
     out = out.withColumn("positions", F.transform(starts, lambda o: position(o / F.col("target"), F.col("_schedule"))))
-    return out.withColumn("taken", F.col("size") * F.size("positions")).select(*docs.columns, "size", "source_size", "target", "taken", "positions")
+    return out.withColumn("taken", F.col("size") * F.size("positions")).select("_row.*", "size", "source_size", "target", "taken", "positions")
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:

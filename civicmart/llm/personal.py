@@ -42,9 +42,25 @@ PATTERNS = {
 CUES = r"(?i)\b(?:e-?mail|mail|phone|tel|call|mobile|fax|card|visa|account|iban|ssn|address|contact|name|ip|host|born)\b[^\n]{0,12}$"
 DOUBTS = r"(?i)\b(?:version|license|section|chapter|page|figure|isbn|issn|table|release|build|model)\b[^\n]{0,12}$"
 
-# Gazetteer: common top-level domains, given names, and issuer digits of payment cards.
-DOMAIN_ENDINGS = r"(?i)\.(?:com|org|net|edu|gov|io|de|fr|es|uk|eu|info)$"
-GIVEN_NAMES = r"\b(?:Anna|Carlos|David|Elena|Hans|James|Jean|John|Julia|Laura|Maria|Marie|Michael|Peter|Pierre|Sarah|Thomas)\b"
+# Gazetteer: common top-level domains, frequent given names in English, French, German and
+# Spanish, and issuer digits of payment cards.
+ENDINGS = """
+    com org net edu gov mil int info biz io ai app dev co me tv eu uk us ca au nz ie de at ch fr be lu nl es pt it mx ar cl pe
+    br dk se no fi is pl cz sk hu ro bg gr tr ru ua il in pk cn hk tw jp kr sg my th vn id ph za ng ke eg ma
+""".split()
+NAMES = """
+    Alexander Alice Amelia Andrea Andreas Andrew Anna Anne Anthony Antonio Barbara Benjamin Brigitte Camille Carlos Carmen Catherine
+    Charles Charlotte Chloe Christian Christine Christopher Claire Claudia Daniel David Deborah Diego Dominique Donald Dorothy Edward
+    Elena Elizabeth Emily Emma Eva Fernando Florian Francisco Franck Franz Frank Gabriel George Gerhard Hannah Hans Heinz Helen Helga
+    Henry Ingrid Isabel Isabelle Jacques James Javier Jean Jennifer Jessica Johannes John Jonas Jorge Jose Joseph Juan Julia Julie
+    Julien Karen Karin Karl Katharina Kevin Klaus Laura Leon Linda Lisa Louis Louise Lucas Lucia Luis Manfred Manuel Margaret Maria
+    Marie Mario Mark Markus Martin Martina Mary Matthew Maximilian Michael Michel Miguel Monika Nancy Nathalie Nicolas Nicole Olivia
+    Olivier Pablo Pascal Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rafael Rebecca Renate Richard Robert Rosa Ruth Sabine
+    Samuel Sandra Sara Sarah Sebastian Simon Sofia Sophie Stefan Stephanie Stephen Steven Susan Susanne Sylvie Teresa Thomas Ursula
+    Valentina Victor Virginie Werner William Wolfgang Yves
+""".split()
+DOMAIN_ENDINGS = rf"(?i)\.(?:{'|'.join(ENDINGS)})$"
+GIVEN_NAMES = rf"\b(?:{'|'.join(NAMES)})\b"
 CARD_ISSUERS = r"^(?:3[4-7]|4|5[1-5]|6)"
 
 LABELERS = ("shape", "gazetteer", "context", "edges")

@@ -29,7 +29,8 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}+")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
+BEFORE_DOT = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?=\.)")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{40})(?:[A-Za-z0-9+/_-]{40,}+\r?\n(?!-----))*+(?:(?<=\n)[A-Za-z0-9+/_-]{1,64}(?![A-Za-z0-9+/_-])|[A-Za-z0-9+/_-]{40,}+)?+={0,2}")
 
 FOUND = "array<struct<kind:string,start:int,stop:int>>"
@@ -137,6 +138,19 @@ def encoded_keys(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def signed_tokens(text: str) -> list[tuple[int, int]]:
+    """(start, stop) of the signed tokens. One starts at the first possible place of a run of its
+    characters, so that a long run is tried once and not from each place in it."""
+    found, after = [], 0
+    for run in BEFORE_DOT.finditer(text):
+        start = text.find("eyJ", max(run.start(), after), run.end())
+        if start >= 0 and (m := SIGNED.match(text, start)):
+            after = m.end()
+            if signed_token(m[0]):
+                found.append(m.span())
+    return found
+
+
 def scan(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, stop) of every secret in a text, in the order of their starts."""
     found: list[tuple[str, int, int]] = []
@@ -150,7 +164,7 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     runs = {m.span() for pattern in (HEX, HEX_KEY) for m in pattern.finditer(text) if len(m[0]) >= 64 and len(m[0]) % 2 == 0}
     found += [("key", a, b) for a, b in runs if key_material(bytes.fromhex(text[a:b]))]
     if "eyJ" in text:
-        found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if signed_token(m[0])]
+        found += [("signed_token", *span) for span in signed_tokens(text)]
     found += [("key", *span) for span in encoded_keys(text)]
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(found, key=lambda s: (s[1], order[s[0]], s[2]))

@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK = 100  # matches
 SPAN = "array<struct<start:int,stop:int,found:string,before:string,after:string>>"
 
 
 def matches(text: Column, pattern: str, applies: Column, context: int = 40) -> Column:
     """Spans of the leftmost non-overlapping matches, with the text up to `context` before and
     one character after each. Texts for which `applies` is false are not searched."""
-    none = F.array().cast(SPAN)
+    none, begins = F.array().cast(SPAN), F.array(F.lit(0))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.split(text, pattern, -1)
     # Each step takes one match and the piece before it; the state is the end of the last match.
-    start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
+    # It copies the spans found so far, so matches are taken in blocks, whose begins are found first.
 
     def step(state: Column, pair: Column) -> Column:
         at = state["end"] + F.length(pair["piece"])
@@ -38,7 +39,18 @@ def matches(text: Column, pattern: str, applies: Column, context: int = 40) -> C
         F.arrays_zip(found.alias("found"), pieces.alias("piece"), F.slice(pieces, 2, 2147483647).alias("next")),
         lambda p: p["found"].isNotNull(),
     )
-    return F.when(applies, F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(none)
+    def spans(block: Column, begin: Column) -> Column:
+        return F.aggregate(block, F.struct(begin.alias("end"), none.alias("spans")), step, lambda s: s["spans"])
+
+    def located(blocks: Column) -> Column:
+        size = lambda block: F.aggregate(block, F.lit(0), lambda n, p: n + F.length(p["piece"]) + F.length(p["found"]))
+        ends = F.aggregate(blocks, begins, lambda known, block: F.concat(known, F.array(F.element_at(known, -1) + size(block))))
+        # A list of one is how a value gets a name within an expression.
+        return F.flatten(F.flatten(F.transform(F.array(ends), lambda known: F.transform(blocks, lambda block, i: spans(block, F.get(known, i))))))
+
+    cut = lambda all_pairs: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_pairs) - 1) / BLOCK).cast("int")), lambda i: F.slice(all_pairs, i * BLOCK + 1, BLOCK))
+    found_spans = F.flatten(F.transform(F.array(pairs), lambda p: F.when(F.size(p) == 0, none).otherwise(F.flatten(F.transform(F.array(cut(p)), located)))))
+    return F.when(applies, found_spans).otherwise(none)
 
 
 def digits(text: Column) -> Column:

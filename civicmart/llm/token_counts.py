@@ -17,6 +17,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicmart.session import written
+
 BLOCK = 1 << 20  # tokens
 
 
@@ -55,13 +57,17 @@ def count(spark: SparkSession, folder: str, end_id: int, width: str = "<u2", blo
         .select("file", "block", (F.col("block") * block).alias("begin"), F.least((F.col("block") + 1) * block, "tokens").alias("stop"), "tokens")
         .repartition("file", "block")
     )
-    found = blocks.mapInArrow(_separators(width, end_id), "file string, block long, begin long, stop long, tokens long, ends array<long>")
+    found = written(blocks.mapInArrow(_separators(width, end_id), "file string, block long, begin long, stop long, tokens long, ends array<long>"))
+    # The running values need one short row for each block, so that a huge file stays spread over its blocks.
+    last = F.try_element_at("ends", F.lit(-1))
+    short = found.select("file", "block", last.alias("_last"), F.size("ends").alias("_n"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        found.withColumn("_after", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before) + 1, F.lit(0)))
-        .withColumn("_seen", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-        .withColumn("_tail", F.coalesce(F.try_element_at("ends", F.lit(-1)) + 1, F.col("_after")))
+    carried = short.select(
+        "file", "block",
+        F.coalesce(F.max("_last").over(before) + 1, F.lit(0)).alias("_after"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_seen"),
     )
+    placed = found.join(carried, ["file", "block"]).withColumn("_tail", F.coalesce(last + 1, F.col("_after")))
     start = lambda i: F.coalesce(F.get("ends", i - 1) + 1, F.col("_after"))
     each = F.transform("ends", lambda e, i: F.struct((F.col("_seen") + i).alias("document"), start(i).alias("start"), e.alias("end"), F.lit(True).alias("ended")))
     rest = F.struct((F.col("_seen") + F.size("ends")).alias("document"), F.col("_tail").alias("start"), F.col("tokens").alias("end"), F.lit(False).alias("ended"))

@@ -50,6 +50,13 @@ def test_personal_data_matches_brute_force(rows):
         assert sorted((s.start, s.stop, s.kind) for s in r.base_spans) == brute_force.personal(TEXTS[r.doc_id])
 
 
+def test_very_long_texts_take_time_in_proportion(spark):
+    addresses = spark.range(1).select("id", F.repeat(F.lit("10.20.30.40 "), F.lit(30_000)).alias("text"))
+    last = personal.find(addresses).select(F.size("base_spans"), F.element_at("base_spans", -1)["stop"]).first()
+    assert tuple(last) == (30_000, 359_999)
+    assert secrets.scan("eyJ" * 400_000 + " " + "eyJ" * 400_000 + ".") == []
+
+
 def test_reliable_labelers_decide_on_further_spans():
     belief = personal.estimate({(1, 1, 1, 1): 500, (-1, 0, -1, -1): 500, (1, 0, 1, 1): 50})
     assert belief[1, 0, 1, 1] > 0.9 and belief[-1, 0, -1, -1] < 0.1
