@@ -67,6 +67,15 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "src").join(other, "dst").filter((n > 0) & (m > 0) & F.exists(sets, similar)).select("src", "dst")
 
 
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """`parts` (id, component) with the components that `links` connect made one."""
+    end = lambda name, part: parts.select(F.col("id").alias(name), F.col("component").alias(part))
+    across = written(links.join(end("src", "a"), "src").join(end("dst", "b"), "dst").filter("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    ends = across.select(F.col("src").alias("id")).union(across.select("dst"))
+    moved = connected_components(ends, across).select(F.col("id").alias("component"), F.col("component").alias("_to"))
+    return written(parts.join(moved, "component", "left").select("id", F.coalesce("_to", "component").alias("component")))
+
+
 def _components(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, component) of the lines in `groups`, linked where they are similar.
 
@@ -78,9 +87,10 @@ def _components(groups: DataFrame, texts: DataFrame) -> DataFrame:
     ids = written(groups.select(F.col("key").alias("id")).distinct())
     nearest = groups.join(groups.groupBy("g").agg(F.min("key").alias("hub")), "g").filter("key != hub").groupBy("key").agg(F.min("hub").alias("hub"))
     tries = written(nearest.select(F.col("hub").alias("src"), F.col("key").alias("dst")))
-    tried, links, turn = tries, written(_similar(tries, texts)), 0
+    tried, turn = tries, 0
+    parts = connected_components(ids, written(_similar(tries, texts)))
     while True:
-        parts, turn = connected_components(ids, links), turn + 1
+        turn += 1
         placed = groups.join(parts, F.col("key") == F.col("id")).select("g", "key", F.col("component").alias("root"))
         sizes = placed.groupBy("g").agg(F.count(F.lit(1)).alias("m"), F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
         placed = placed.join(sizes.select("g", "m"), "g")
@@ -88,9 +98,10 @@ def _components(groups: DataFrame, texts: DataFrame) -> DataFrame:
         apart = placed.join(hubs, "g").filter("root != other").select(F.least("key", "hub").alias("src"), F.greatest("key", "hub").alias("dst"))
         tries = written(apart.distinct().join(tried, ["src", "dst"], "left_anti"))
         found = written(_similar(tries, texts))
-        tried, links = tried.union(tries), links.union(found)
+        tried = tried.union(tries)
+        parts = _joined(parts, found)
         if found.count() * 100 <= tries.count():
-            return connected_components(ids, links)
+            return parts
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
