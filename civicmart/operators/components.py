@@ -40,3 +40,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
+
+
+def merged_components(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """`parts` (id, component) with the components that `links` (src, dst) connect made one."""
+    end = lambda name, part: parts.select(F.col("id").alias(name), F.col("component").alias(part))
+    ends = links.join(end("src", "a"), "src").join(end("dst", "b"), "dst").filter("a != b")
+    across = written(ends.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
+    nodes = across.select(F.col("src").alias("id")).union(across.select("dst"))
+    moved = connected_components(nodes, across).select(F.col("id").alias("component"), F.col("component").alias("_to"))
+    return written(parts.join(moved, "component", "left").select("id", F.coalesce("_to", "component").alias("component")))
