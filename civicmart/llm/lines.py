@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.operators.components import connected_components
+from civicmart.operators.components import connected_components, merged_components
 from civicmart.session import written
 
 PERCENT = 80  # Jaccard similarity of the lines' character shingles
@@ -67,15 +67,6 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "src").join(other, "dst").filter((n > 0) & (m > 0) & F.exists(sets, similar)).select("src", "dst")
 
 
-def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
-    """`parts` (id, component) with the components that `links` connect made one."""
-    end = lambda name, part: parts.select(F.col("id").alias(name), F.col("component").alias(part))
-    across = written(links.join(end("src", "a"), "src").join(end("dst", "b"), "dst").filter("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
-    ends = across.select(F.col("src").alias("id")).union(across.select("dst"))
-    moved = connected_components(ends, across).select(F.col("id").alias("component"), F.col("component").alias("_to"))
-    return written(parts.join(moved, "component", "left").select("id", F.coalesce("_to", "component").alias("component")))
-
-
 def _components(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, component) of the lines in `groups`, linked where they are similar.
 
@@ -99,7 +90,7 @@ def _components(groups: DataFrame, texts: DataFrame) -> DataFrame:
         tries = written(apart.distinct().join(tried, ["src", "dst"], "left_anti"))
         found = written(_similar(tries, texts))
         tried = tried.union(tries)
-        parts = _joined(parts, found)
+        parts = merged_components(parts, found)
         if found.count() * 100 <= tries.count():
             return parts
 

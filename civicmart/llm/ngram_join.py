@@ -9,9 +9,11 @@ are then verified on the full sets.
 
 Equal sets are one node. Elements that only one candidate has bound its similarity to all others,
 which rules out most pairs of heavily edited copies without comparing them. In each group of
-candidates, members are first compared with the copy that has the fewest such elements. Most groups
-are connected then. Sets that remain are put in one more order, the rarest elements first, where
-heavily edited copies begin with elements of their own edits and hardly ever meet.
+candidates, members are first compared with the copy that has the fewest such elements, which
+connects most groups, and then with changing hubs of other components. Before a pair is verified,
+its sets must also have the same first elements under enough of 1,024 further orders, of which a
+sketch keeps one bit each. Sets that are still apart are put in one more order, the rarest elements
+first, where heavily edited copies begin with elements of their own edits and hardly ever meet.
 """
 
 from __future__ import annotations
@@ -25,11 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.llm.shingles import mixed, numbers, sets
-from civicmart.operators.components import connected_components
+from civicmart.operators.components import connected_components, merged_components
 from civicmart.session import written
 
 PERCENT = 80
 GROUPS, ORDERS = 40, 4
+SKETCH = 1024  # orders of a sketch
+# Sets of similarity 0.8 differ in 102 of 1024 bits on average, with a standard deviation of 10.
+MOST_APART = 160
+HUBS = 16  # members of a group that the others are compared with in one turn
 
 
 def first_elements(items: np.ndarray) -> np.ndarray:
@@ -66,6 +72,29 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def sketch(items: np.ndarray) -> np.ndarray:
+    """One bit of the set's first element under each of many orders, packed into 64-bit numbers.
+
+    Sets with another first element differ in every other bit."""
+    factors = numbers(SKETCH, 7)[:, None]
+    least = np.full(SKETCH, np.iinfo(np.uint64).max)
+    for at in range(0, len(items), 512):
+        least = np.minimum(least, (items[at : at + 512] * factors).min(axis=1))
+    return np.packbits((mixed(least) & np.uint64(1)).astype(bool)).view(np.int64)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [sketch(np.asarray(x.values).view(np.uint64)) for x in batch.column("items")]
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(bits, pa.list_(pa.int64()))], ["key", "bits"])
+
+
+def _alike() -> Column:
+    """Whether `bits` and `other_bits` agree under enough orders for sets of similarity 0.8."""
+    apart = [F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(SKETCH // 64)]
+    return functools.reduce(Column.__add__, apart) <= MOST_APART
+
+
 def _own_elements(items: DataFrame) -> DataFrame:
     """(key, own): how many elements of a set no other set has, where there are any."""
     each = items.select("key", F.explode("items").alias("element"))
@@ -89,21 +118,9 @@ def _verified(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(one, "src").join(other, "dst").filter(100 * common >= PERCENT * (both - common)).select("src", "dst")
 
 
-def _hooked(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """`labels` (key, root) with each root replaced by the smallest root that a link offers it.
-
-    Keys with one root are connected, but connected keys may still have several roots."""
-    root = lambda end, name: labels.select(F.col("key").alias(end), F.col("root").alias(name))
-    ends = links.join(root("src", "a"), "src").join(root("dst", "b"), "dst").filter("a != b").select("a", "b")
-    offers = ends.groupBy(F.greatest("a", "b").alias("root")).agg(F.min(F.least("a", "b")).alias("_new"))
-    return written(labels.join(offers, "root", "left").select("key", F.coalesce("_new", "root").alias("root")))
-
-
-def _hub(turn: int) -> Column:
-    """The order in which members are chosen as hubs: first those with the fewest elements of
-    their own, which is what copies of one text differ by; in later turns by a changing hash."""
-    rank = 1 - F.col("shared") / F.col("n") if turn == 0 else F.xxhash64("key", F.lit(turn)).cast("double")
-    return F.struct(rank.alias("rank"), "key", "n", "shared", "root")
+def _sketched(keys: DataFrame, items: DataFrame) -> DataFrame:
+    """(key, bits) for the distinct `keys`."""
+    return items.join(keys.select("key").distinct(), "key").select("key", "items").mapInArrow(_sketches, "key long, bits array<long>")
 
 
 def _rare_first(members: DataFrame, items: DataFrame) -> DataFrame:
@@ -122,44 +139,53 @@ def _rare_first(members: DataFrame, items: DataFrame) -> DataFrame:
     able = starts.join(least, "element").filter(_may_link(F.col("n"), F.col("shared"), F.col("least"), F.col("shared"))).drop("least")
     several = able.groupBy("element").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("element")
     able = written(able.join(several, "element"))
-    other = able.select("element", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("shared").alias("other_shared"), F.col("root").alias("other"))
+    able = written(able.join(_sketched(able, items), "key"))
+    other = able.select("element", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("shared").alias("other_shared"), F.col("root").alias("other"), F.col("bits").alias("other_bits"))
     fits = _may_link(F.col("n"), F.col("shared"), F.col("m"), F.col("other_shared"))
-    return able.join(other, "element").filter((F.col("root") < F.col("other")) & fits).select(F.col("key").alias("src"), "dst").distinct()
+    return able.join(other, "element").filter((F.col("root") < F.col("other")) & fits & _alike()).select(F.col("key").alias("src"), "dst").distinct()
+
+
+def _with_best_hub(placed: DataFrame) -> DataFrame:
+    """Pairs of each member with one hub: of its groups' members, the one with the fewest elements
+    of its own, which is what copies of one text differ by."""
+    hub = F.struct((1 - F.col("shared") / F.col("n")).alias("rank"), "key", "n", "shared")
+    near = placed.join(placed.groupBy("g").agg(F.min(hub).alias("hub")), "g").filter(F.col("key") != F.col("hub.key"))
+    near = near.filter(_may_link(F.col("n"), F.col("shared"), F.col("hub.n"), F.col("hub.shared")))
+    return near.groupBy("key").agg(F.min("hub").alias("hub")).select("key", F.col("hub.key").alias("dst"))
+
+
+def _with_hubs(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of members with about HUBS others of each group that they are not connected with and
+    whose sketches agree. Other hubs serve in each turn."""
+    sizes = placed.groupBy("g").agg(F.count(F.lit(1)).alias("m"), F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
+    apart = placed.join(sizes.select("g", "m"), "g")
+    chosen = apart.filter(F.pmod(F.xxhash64("key", F.lit(turn)), F.col("m")) < HUBS)
+    hubs = chosen.select("g", F.col("key").alias("dst"), F.col("root").alias("other"), F.col("bits").alias("other_bits"))
+    return apart.join(hubs, "g").filter((F.col("root") != F.col("other")) & _alike()).select("key", "dst")
 
 
 def _links(grouped: DataFrame, items: DataFrame) -> DataFrame:
     """Links (src, dst) that connect all similar sets of each group (g, key, n, shared).
 
-    Groups with few pairs are compared in full. In the others, each member is compared with the
-    best hub of its groups, chosen anew in each turn, and drops out once its groups are connected.
-    What is left when a turn links few members is compared by its rarest elements.
+    Each member is first compared with the best hub of its groups, and then, in turns, with more
+    hubs that it is not connected with. Groups of up to HUBS members are so compared in full. When
+    a turn links few members, all sets that are still apart are compared by their rarest elements.
     """
-    labels = grouped.select("key", F.col("key").alias("root")).distinct()
+    parts = written(grouped.select(F.col("key").alias("id"), F.col("key").alias("component")).distinct())
     found, turn = [], 0
     while True:
-        placed = grouped.join(labels, "key")
-        counts = placed.groupBy("g", "root").agg(F.count(F.lit(1)).alias("m"), F.min(_hub(turn)).alias("hub"))
-        groups = counts.groupBy("g").agg(F.count(F.lit(1)).alias("parts"), F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"), F.min("hub").alias("hub")).filter("parts > 1")
-        few = F.col("m") * F.col("m") - F.col("same") <= 4 * F.col("m")
-        left = written(placed.join(groups.select("g", "hub", few.alias("few")), "g"))
-        small, large = left.filter("few"), left.filter("not few")
-        right = small.select("g", F.col("key").alias("dst"), F.col("n").alias("m"), F.col("shared").alias("other_shared"), F.col("root").alias("other"))
-        fits = _may_link(F.col("n"), F.col("shared"), F.col("m"), F.col("other_shared"))
-        tries = small.join(right, "g").filter((F.col("root") < F.col("other")) & fits).select("key", "dst")
-        near = large.filter((F.col("root") != F.col("hub.root")) & _may_link(F.col("n"), F.col("shared"), F.col("hub.n"), F.col("hub.shared")))
-        tries = tries.union(near.groupBy("key").agg(F.min("hub").alias("hub")).select("key", "hub.key"))
-        tries = tries.select(F.least("key", "dst").alias("src"), F.greatest("key", "dst").alias("dst")).distinct()
-        links = written(_verified(tries, items))
+        placed = grouped.join(parts.select(F.col("id").alias("key"), F.col("component").alias("root")), "key")
+        tries = _with_hubs(placed, turn) if turn else _with_best_hub(placed)
+        links = written(_verified(tries.select(F.least("key", "dst").alias("src"), F.greatest("key", "dst").alias("dst")).distinct(), items))
         found.append(links)
-        grouped = large.select("g", "key", "n", "shared")
-        if grouped.isEmpty():
-            break
-        labels = _hooked(labels, links)
-        members = grouped.select("key", "n").distinct()
-        if 20 * links.count() <= members.count():
-            found.append(written(_verified(_rare_first(members.join(labels, "key"), items), items)))
+        parts = merged_components(parts, links)
+        if turn and 20 * links.count() <= parts.count():
             break
+        if not turn:
+            grouped = written(grouped.join(_sketched(grouped, items), "key"))
         turn += 1
+    members = grouped.select("key", "n").distinct().join(parts.select(F.col("id").alias("key"), F.col("component").alias("root")), "key")
+    found.append(written(_verified(_rare_first(members, items), items)))
     return functools.reduce(DataFrame.union, found)
 
 
