@@ -10,16 +10,19 @@ and each component keeps its first line, by doc_id and place.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.operators.components import connected_components, merged_components
+from civicmart.operators.components import merged_components
 from civicmart.session import written
 
 PERCENT = 80  # Jaccard similarity of the lines' character shingles
 WIDTH = 6  # characters of a shingle
 LONG = 8  # characters of a signature's shingle: longer than most words, so that common words alone make no candidates
 BANDS, ROWS = 10, 3  # 1 in 800 pairs that agree in 80 % of their long shingles is missed
+AGREE = 14  # of 30 minima; lines as similar as asked for agree in 22 on average, with a standard deviation of 2.4
 HUBS = 8  # lines of a group that the others are compared with in one turn
 # Takes a character and the letters after it at which no shingle starts.
 PICKED = rf"(?s)(?=(.{{1,{LONG}}})).[ac-fh-jl-oq-uxz\u00df-\u00ff]*+"
@@ -44,16 +47,31 @@ def _minima() -> list[Column]:
     return [F.shiftright(F.min(F.col("h").bitwiseXOR(F.lit(m))), 32).cast("int").alias(f"m{i}") for i, m in enumerate(masks)]
 
 
-def _groups(lines: DataFrame) -> DataFrame:
-    """(g, key): lines that agree on all minima of a band, where there are several."""
+def _signatures(lines: DataFrame) -> DataFrame:
+    """(key, minima) of lines that are long enough for a shingle."""
     shingles = lines.select("key", F.explode(F.regexp_extract_all("line", F.lit(PICKED), F.lit(1))).alias("s")).select("key", F.xxhash64("s").alias("h"))
-    band = lambda b: F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)])
-    members = shingles.groupBy("key").agg(*_minima()).select("key", F.explode(F.array(*[band(b) for b in range(BANDS)])).alias("g"))
-    members = members.repartition("g")
+    return shingles.groupBy("key").agg(*_minima()).select("key", F.array(*[f"m{i}" for i in range(BANDS * ROWS)]).alias("minima"))
+
+
+def _groups(signatures: DataFrame) -> DataFrame:
+    """(g, key): lines that agree on all minima of a band, where there are several."""
+    band = lambda b: F.xxhash64(F.lit(b), *[F.col("minima")[b * ROWS + r] for r in range(ROWS)])
+    members = signatures.select("key", F.explode(F.array(*[band(b) for b in range(BANDS)])).alias("g")).repartition("g")
     several = members.groupBy("g").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
     return members.join(several.select("g"), "g")
 
 
+def _likeliest(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Of the distinct `pairs` (key, hub, other) that agree in enough minima, the one that agrees
+    in most for each key and component `other`, as (src, dst)."""
+    one = signatures.select("key", F.col("minima").alias("a"))
+    two = signatures.select(F.col("key").alias("hub"), F.col("minima").alias("b"))
+    same = functools.reduce(Column.__add__, [(F.col("a")[i] == F.col("b")[i]).cast("int") for i in range(BANDS * ROWS)])
+    near = pairs.join(one, "key").join(two, "hub").select("key", "other", F.struct(same.alias("same"), "hub").alias("best")).filter(F.col("best.same") >= AGREE)
+    best = near.groupBy("key", "other").agg(F.max("best").alias("best"))
+    return best.select(F.least("key", "best.hub").alias("src"), F.greatest("key", "best.hub").alias("dst")).distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (src, dst) of line keys whose lines (key, line) have similar enough shingles."""
     one = texts.select(F.col("key").alias("src"), F.col("line").alias("a"))
@@ -67,32 +85,34 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "src").join(other, "dst").filter((n > 0) & (m > 0) & F.exists(sets, similar)).select("src", "dst")
 
 
-def _components(groups: DataFrame, texts: DataFrame) -> DataFrame:
+def _components(groups: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, component) of the lines in `groups`, linked where they are similar.
 
-    At first each line is compared once, with the smallest one of its groups. In each further turn,
-    the lines of a group are compared with its hubs that they are not connected with. Groups of up
-    to HUBS lines are so compared in full; larger ones get other hubs in each turn, which keeps the
-    work in proportion to their size, until a turn links fewer than one in a hundred of the lines compared.
+    In each turn, the lines of a group meet its hubs that they are not connected with. A line is
+    compared with the likeliest hub of each other component. At first the smallest line of a group
+    is its only hub; later, groups of up to HUBS lines meet in full, and larger ones get other hubs
+    in each turn, which keeps the work in proportion to their size, until a turn links fewer than
+    one in a hundred of the lines compared.
     """
-    ids = written(groups.select(F.col("key").alias("id")).distinct())
-    nearest = groups.join(groups.groupBy("g").agg(F.min("key").alias("hub")), "g").filter("key != hub").groupBy("key").agg(F.min("hub").alias("hub"))
-    tries = written(nearest.select(F.col("hub").alias("src"), F.col("key").alias("dst")))
-    tried, turn = tries, 0
-    parts = connected_components(ids, written(_similar(tries, texts)))
+    parts = written(groups.select(F.col("key").alias("id"), F.col("key").alias("component")).distinct())
+    hubs = groups.groupBy("g").agg(F.min("key").alias("hub"))
+    apart = groups.join(hubs, "g").filter("key != hub").select("key", "hub", F.lit(0).cast("long").alias("other"))
+    tried, turn = None, 0
     while True:
+        tries = written(_likeliest(apart.distinct(), signatures))
+        found = written(_similar(tries, texts))
+        tried = tries if tried is None else tried.union(tries)
+        parts = merged_components(parts, found)
+        if turn and found.count() * 100 <= tries.count():
+            return parts
         turn += 1
         placed = groups.join(parts, F.col("key") == F.col("id")).select("g", "key", F.col("component").alias("root"))
         sizes = placed.groupBy("g").agg(F.count(F.lit(1)).alias("m"), F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
         placed = placed.join(sizes.select("g", "m"), "g")
         hubs = placed.filter(F.pmod(F.xxhash64("key", F.lit(turn)), F.col("m")) < HUBS).select("g", F.col("key").alias("hub"), F.col("root").alias("other"))
-        apart = placed.join(hubs, "g").filter("root != other").select(F.least("key", "hub").alias("src"), F.greatest("key", "hub").alias("dst"))
-        tries = written(apart.distinct().join(tried, ["src", "dst"], "left_anti"))
-        found = written(_similar(tries, texts))
-        tried = tried.union(tries)
-        parts = merged_components(parts, found)
-        if found.count() * 100 <= tries.count():
-            return parts
+        apart = placed.join(hubs, "g").filter("root != other").select("key", "hub", "other")
+        done = tried.select(F.col("src").alias("key"), F.col("dst").alias("hub")).union(tried.select("dst", "src"))
+        apart = apart.distinct().join(done, ["key", "hub"], "left_anti")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -100,9 +120,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first line of their component stands, and how many lines it has."""
     place = F.struct("doc_id", "line_no")
     distinct = written(_lines(docs).groupBy(_key().alias("key")).agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"), F.any_value("line").alias("line")))
-    groups = written(_groups(distinct))
-    texts = written(distinct.select("key", "line").join(groups.select("key").distinct(), "key", "left_semi"))
-    parts = _components(groups, texts)
+    signatures = written(_signatures(distinct))
+    groups = written(_groups(signatures))
+    several = groups.select("key").distinct()
+    texts = written(distinct.select("key", "line").join(several, "key", "left_semi"))
+    parts = _components(groups, written(signatures.join(several, "key", "left_semi")), texts)
     rows = distinct.select("key", "place", "n").join(parts.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = rows.groupBy("component").agg(F.min("place").alias("root"), F.sum("n").alias("copies")).filter("copies > 1")
     return rows.join(first, "component").select("key", "root", "copies")
