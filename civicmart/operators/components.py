@@ -28,17 +28,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.min("_l").alias("_offer")
         )
         stepped = labels.join(offered, labels.id == offered.src, "left").select(
-            "id", F.least("component", F.coalesce("_offer", "component")).alias("component")
+            "id", F.col("component").alias("_old"), F.least("component", F.coalesce("_offer", "component")).alias("component")
         )
         jumped = stepped.alias("a").join(
             stepped.select(F.col("id").alias("_lid"), F.col("component").alias("_ll")), F.col("a.component") == F.col("_lid"), "left"
-        ).select("id", F.least("component", F.coalesce("_ll", "component")).alias("component"))
+        ).select("id", "_old", F.least("component", F.coalesce("_ll", "component")).alias("component"))
         jumped = written(jumped)
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "id").filter(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("id", "component")
+        if jumped.filter(F.col("component") != F.col("_old")).isEmpty():
             return labels
 
 
