@@ -1,18 +1,26 @@
-"""Fuzzy deduplication of lines by MinHash, with built-in functions only.
+"""Fuzzy deduplication of lines by MinHash.
 
 Equal lines are grouped first. For its signature, a distinct line's runs of eight characters are
-hashed and reduced to minima under several hash functions. Runs start at characters that the text
-itself picks: all but most small letters. So lines with and without spaces, in any script, count
-from end to end. Lines that agree on three minima at once are candidates, verified by the exact
-Jaccard similarity of all their runs of six characters. Verified pairs are joined into components,
-and each component keeps its first line, by doc_id and place.
+hashed and reduced to minima under several hash functions, so lines with and without spaces, in any
+script, count from end to end. Lines that agree on three minima at once are candidates, verified by
+the Jaccard similarity of all their runs of six characters. Verified pairs are joined into
+components, and each component keeps its first line, by doc_id and place.
+
+Runs of characters are hashed for many lines at once, in Arrow batches. Spark does the rest with
+built-in functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.llm.shingles import distinct, mixed, numbers
 from civicmart.operators.components import connected_components, merged_components
 from civicmart.session import written
 
@@ -21,9 +29,8 @@ WIDTH = 6  # characters of a shingle
 LONG = 8  # characters of a signature's shingle: longer than most words, so that common words alone make no candidates
 BANDS, ROWS = 10, 3  # 1 in 800 pairs that agree in 80 % of their long shingles is missed
 HUBS = 8  # lines of a group that the others are compared with in one turn
-# Takes a character and the letters after it at which no shingle starts.
-PICKED = rf"(?s)(?=(.{{1,{LONG}}})).[ac-fh-jl-oq-uxz\u00df-\u00ff]*+"
-EVERYWHERE = rf"(?s)(?=(.{{{WIDTH}}}))"
+CHUNK = 1 << 18  # characters handled at once; a longer line is handled alone
+PAIR_BITS = 12  # at most 4096 pairs are compared at once
 
 
 def _key() -> Column:
@@ -35,36 +42,82 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(body).alias("line_no", "line")).filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
 
 
-def _minima() -> list[Column]:
-    """The smallest of the shingles' hashes `h` in several orders, the upper half of each.
-
-    A hash is random already, so combining it with a mask by exclusive or reorders all hashes.
-    Multiples of the golden ratio spread the masks evenly."""
-    masks = [(0x9E3779B97F4A7C15 * (i + 1)) % (1 << 64) - (1 << 63) for i in range(BANDS * ROWS)]
-    return [F.shiftright(F.min(F.col("h").bitwiseXOR(F.lit(m))), 32).cast("int").alias(f"m{i}") for i, m in enumerate(masks)]
+def _chunks(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of up to `most` neighbouring rows, of about CHUNK characters in all."""
+    ends, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        before = ends[at - 1] if at else 0
+        to = min(max(at + 1, int(np.searchsorted(ends, before + CHUNK, "right"))), at + most)
+        yield at, to
+        at = to
+
+
+def shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, counts): the hashes of all runs of `width` characters, line after line, and how many
+    each line has. A shorter line is one run."""
+    gap = "\0" * width
+    points = np.frombuffer((gap.join(lines.to_pylist()) + gap).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    value = mixed(points + np.uint64(1))
+    runs = sum(value[i : len(value) - width + 1 + i] * f for i, f in enumerate(numbers(width, 8)))
+    sizes = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
+    counts = np.maximum(sizes - width + 1, 1)
+    starts = np.cumsum(sizes + width) - sizes - width
+    places = np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+    return mixed(runs[places]), counts
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each line, one number for each band, from the smallest hashes in the band's orders."""
+    factors = numbers(BANDS * ROWS, 9)
+    for batch in batches:
+        lines = batch.column("line")
+        for at, to in _chunks(pc.utf8_length(lines).to_numpy(zero_copy_only=False), len(lines)):
+            hashes, counts = shingles(lines.slice(at, to - at), LONG)
+            firsts = np.cumsum(counts) - counts
+            least = np.stack([np.minimum.reduceat(hashes * f, firsts) for f in factors], axis=1)
+            bands = mixed((least.reshape(-1, BANDS, ROWS) * numbers(ROWS, 10)).sum(axis=2) + numbers(BANDS, 11))
+            bounds = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").slice(at, to - at), pa.ListArray.from_arrays(bounds, pa.array(bands.ravel().view(np.int64)))], ["key", "bands"]
+            )
 
 
 def _groups(lines: DataFrame) -> DataFrame:
     """(g, key): lines that agree on all minima of a band, where there are several."""
-    shingles = lines.select("key", F.explode(F.regexp_extract_all("line", F.lit(PICKED), F.lit(1))).alias("s")).select("key", F.xxhash64("s").alias("h"))
-    band = lambda b: F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)])
-    members = shingles.groupBy("key").agg(*_minima()).select("key", F.explode(F.array(*[band(b) for b in range(BANDS)])).alias("g"))
-    members = members.repartition("g")
+    bands = written(lines.select("key", "line").mapInArrow(_bands, "key long, bands array<long>"))
+    members = bands.select("key", F.explode("bands").alias("g")).repartition("g")
     several = members.groupBy("g").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
     return members.join(several.select("g"), "g")
 
 
+def alike(one: pa.Array, other: pa.Array) -> np.ndarray:
+    """Whether each line of `one` has similar enough shingles to the line of `other` beside it."""
+    n, found = len(one), []
+    for lines in (one, other):
+        hashes, counts = shingles(lines, WIDTH)
+        # The upper bits number the pair, so one sorting serves all pairs.
+        pair = np.repeat(np.arange(n, dtype=np.uint64), counts) << np.uint64(64 - PAIR_BITS)
+        found.append(distinct(pair | (hashes >> np.uint64(PAIR_BITS))))
+    size = lambda x: np.bincount((x >> np.uint64(64 - PAIR_BITS)).astype(np.int64), minlength=n)
+    common = size(np.intersect1d(*found, assume_unique=True))
+    return 100 * common >= PERCENT * (size(found[0]) + size(found[1]) - common)
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = batch.column("a"), batch.column("b")
+        sizes = pc.add(pc.utf8_length(a), pc.utf8_length(b)).to_numpy(zero_copy_only=False)
+        for at, to in _chunks(sizes, 1 << PAIR_BITS):
+            part = batch.slice(at, to - at)
+            yield part.select(["src", "dst"]).filter(pa.array(alike(part.column("a"), part.column("b"))))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (src, dst) of line keys whose lines (key, line) have similar enough shingles."""
     one = texts.select(F.col("key").alias("src"), F.col("line").alias("a"))
     other = texts.select(F.col("key").alias("dst"), F.col("line").alias("b"))
-    shingled = lambda line: F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1)), lambda s: F.xxhash64(s)))
-    # common / (a + b - common) >= PERCENT / 100, with each line's shingles made once
-    similar = lambda x: (100 + PERCENT) * F.size(F.array_intersect(x["a"], x["b"])) >= PERCENT * (F.size(x["a"]) + F.size(x["b"]))
-    # Shingles differ in number at least as lines do in length; lines too short for one are compared whole only.
-    n, m = F.length("a") - WIDTH + 1, F.length("b") - WIDTH + 1
-    sets = F.array(F.struct(shingled("a").alias("a"), shingled("b").alias("b")))
-    return pairs.join(one, "src").join(other, "dst").filter((n > 0) & (m > 0) & F.exists(sets, similar)).select("src", "dst")
+    near = pairs.join(one, "src").join(other, "dst").select("src", "dst", "a", "b")
+    return near.mapInArrow(_compared, "src long, dst long")
 
 
 def _components(groups: DataFrame, texts: DataFrame) -> DataFrame:

@@ -30,6 +30,14 @@ def numbers(n: int, seed: int) -> np.ndarray:
     return mixed(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)) | np.uint64(1)
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct numbers of x. Sorting hashes is several times faster than np.unique."""
+    x = np.sort(x)
+    first = np.ones(len(x), bool)
+    np.not_equal(x[1:], x[:-1], out=first[1:])
+    return x[first]
+
+
 @functools.cache
 def _letters() -> np.ndarray:
     """A number for every byte; 0 for white space, the same for both cases of A to Z."""
@@ -74,7 +82,7 @@ def sets(texts: pa.Array) -> Iterator[np.ndarray]:
         places = np.searchsorted(starts, bounds).tolist()
         for a, b in zip(places, places[1:]):
             if b - a >= WORDS:
-                yield np.unique(runs[a : b - WORDS + 1])
+                yield distinct(runs[a : b - WORDS + 1])
             elif b > a:
                 whole = (words[a:b] * factors[: b - a]).sum(keepdims=True) + np.uint64(b - a)
                 yield mixed(whole)

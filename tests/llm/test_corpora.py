@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from civicmart.llm import embeddings, lines, mixing, ngram_join
@@ -100,3 +101,15 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert [ngram_join.similar_documents(docs).count(), lines.deduplicate(docs).count(), mixing.mix(docs).count(), embeddings.near_duplicates(vectors).count()] == [0] * 4
+
+
+def test_lines_compare_as_their_sets_of_shingles_do(spark):
+    draw = random.Random(3)
+    pairs = [("", ""), ("abc", "abc"), ("abcdef", "abcdeg"), ("é" * 300, "é" * 299), ("\U0001f600 smile " * 9, "smile " * 9)]
+    for _ in range(300):
+        a = "".join(draw.choices("ab", k=draw.randint(6, 400)))
+        at = draw.randrange(len(a))
+        pairs.append((a, a[:at] + draw.choice("abc") + a[at + draw.randint(0, 9) :]))
+    got = lines.alike(pa.array([a for a, _ in pairs]), pa.array([b for _, b in pairs]))
+    sets = [(_shingles(a) or {a}, _shingles(b) or {b}) for a, b in pairs]
+    assert got.tolist() == [5 * len(a & b) >= 4 * len(a | b) for a, b in sets]
