@@ -284,6 +284,14 @@ def income_resolution_correlation(spark, tables_dir):
     return reports.income_resolution_correlation(_warehouse(spark, tables_dir))
 
 
+def borough_income_gap(spark, tables_dir):
+    return reports.borough_income_gap(_warehouse(spark, tables_dir))
+
+
+def stale_open_requests_by_district(spark, tables_dir):
+    return reports.stale_open_requests_by_district(_current(spark, tables_dir), warehouse.dim_income_district(tables.income_staging(spark, tables_dir)))
+
+
 def fact_key_coverage(spark, tables_dir):
     return reports.fact_key_coverage(_warehouse(spark, tables_dir))
 
@@ -356,14 +364,13 @@ def history_with_batches(spark, tables_dir):
 
 
 def upsert_current_requests(spark, tables_dir):
-    """Merge the latest fetches into the current-request table; write and return the new version."""
-    from civicmart.plans import batches as bt
+    """Store the current requests as a keyed table, merge the latest fetches into it, and return it."""
+    from civicmart.plans import batches as bt, current_table
 
-    out = fresh_dir(spark, "current_requests")
-    current = _current(spark, tables_dir).drop("versions")
-    merged = bt.upsert_current_requests(current, bt.latest_fetch_records(tables.batches(spark, tables_dir)))
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    path = os.path.join(fresh_dir(spark, "current_requests"), "table")
+    current_table.create(_current(spark, tables_dir), path)
+    merged = current_table.merge(spark, path, bt.latest_fetch_records(tables.batches(spark, tables_dir)))
+    return merged.select(*REQUEST_COLUMNS, "origin", "batch_id")
 
 
 def request_status_history(spark, tables_dir):

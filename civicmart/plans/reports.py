@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions import parse_money
+from civicmart.operators.lookup import lookup_ids
+from civicmart.plans.requests import open_requests
 from civicmart.plans.warehouse import Warehouse
 from civicmart.schemas import FACT_KEYS, WAREHOUSE_TABLES
 
@@ -94,6 +96,48 @@ def income_quintile_service(wh: Warehouse) -> DataFrame:
     )
 
 
+def borough_income_gap(wh: Warehouse) -> DataFrame:
+    """Per borough, mean minutes to close in the poorest and the richest fifth of its ZIP areas.
+
+    A request counts once in each area, with its largest minutes, when it is closed. Areas without
+    a readable income or a closed request are left out.
+    """
+    areas = wh["dim_income_zipcode"].select(F.col("zipcode_id").alias("zipcode_key"), parse_money("median_income").alias("income_value"))
+    known = F.col("borough_key").isNotNull() & (F.col("borough_key") >= 0) & (F.col("incident_key") >= 0)
+    closed = (
+        wh["fact_table"].filter(known)
+        .groupBy("borough_key", "zipcode_key", "incident_key").agg(F.max("time_to_close_min").alias("_m")).filter("_m >= 0")
+        .groupBy("borough_key", "zipcode_key").agg(F.count(F.lit(1)).alias("_n"), F.sum("_m").alias("_m"))
+        .join(areas.filter(F.col("income_value").isNotNull()), "zipcode_key")
+    )
+    # Windows over a borough's ZIP areas, whose number is fixed by the income page.
+    borough = Window.partitionBy("borough_key")
+    place = F.row_number().over(borough.orderBy("income_value", "zipcode_key")) - 1
+    placed = closed.withColumn("_fifth", F.floor(5 * place / F.count(F.lit(1)).over(borough)) + 1)
+    mean = lambda fifth: F.sum(F.when(F.col("_fifth") == fifth, F.col("_m"))) / F.sum(F.when(F.col("_fifth") == fifth, F.col("_n")))
+    gaps = placed.groupBy("borough_key").agg(F.count(F.lit(1)).alias("zips"), mean(1).alias("poorest_minutes"), mean(5).alias("richest_minutes"))
+    names = wh["dim_income_borough"].select(F.col("borough_id").cast("bigint").alias("borough_key"), "borough_name")
+    ratio = F.when(F.col("richest_minutes") != 0, F.col("poorest_minutes") / F.col("richest_minutes"))
+    return names.join(gaps, "borough_key", "left").select(
+        "borough_key", "borough_name", F.coalesce("zips", F.lit(0)).cast("bigint").alias("zips"), "poorest_minutes", "richest_minutes", ratio.alias("minutes_ratio")
+    )
+
+
+def stale_open_requests_by_district(current: DataFrame, districts: DataFrame, as_of: str = "2022-09-30T00:00:00", min_days: int = 30) -> DataFrame:
+    """Requests open at `as_of`, and those open for more than `min_days` days, per row of the district
+    dimension, plus the blank (-1) and unmatched (NULL) districts, each present even when empty."""
+    stale = F.col("age") > min_days * 86_400
+    by_city = open_requests(current, as_of, "city").groupBy("city").agg(F.count(F.lit(1)).alias("_open"), F.count_if(stale).alias("_stale"))
+    keyed = lookup_ids(by_city, "city", districts, "district_name", "district_id", "_key")
+    counts = keyed.groupBy("_key").agg(F.sum("_open").alias("_open"), F.sum("_stale").alias("_stale"))
+    rows = districts.select(F.col("district_id").cast("bigint").alias("district_key"), "district_name", "median_income")
+    extra = current.sparkSession.createDataFrame([(-1, None, None), (None, None, None)], "district_key bigint, district_name string, median_income string")
+    return rows.unionByName(extra).join(counts, F.col("district_key").eqNullSafe(F.col("_key")), "left").select(
+        "district_key", "district_name", "median_income", parse_money("median_income").alias("income_value"),
+        F.coalesce("_open", F.lit(0)).cast("bigint").alias("open_requests"), F.coalesce("_stale", F.lit(0)).cast("bigint").alias("stale_requests"),
+    )
+
+
 def _guarded_corr(x, y):
     both = x.isNotNull() & y.isNotNull()
     n = F.count_if(both)

@@ -207,22 +207,22 @@ def closure_lag_histogram(current: DataFrame) -> DataFrame:
     )
 
 
-def open_backlog_by_agency(current: DataFrame, as_of: str = "2022-09-30T00:00:00") -> DataFrame:
-    """Requests open at `as_of` per agency, with the oldest creation time and mean age in days."""
+def open_requests(current: DataFrame, as_of: str, *keep: str) -> DataFrame:
+    """The columns `keep`, created and age in seconds (exact) of the requests open at `as_of`."""
     t = F.lit(as_of).try_cast("timestamp_ntz")
-    created = parse_ts("created_date")
     closed = parse_ts("closed_date")
-    rows = current.select("agency", created.alias("created"), closed.alias("closed"), is_blank("closed_date").alias("_blank"))
-    open_rows = rows.filter(
-        F.col("created").isNotNull()
-        & (F.col("created") <= t)
-        & (F.col("_blank") | (F.col("closed").isNotNull() & (F.col("closed") > t)))
-    )
-    age_days = exact_seconds("created", t).cast("double") / F.lit(86_400.0)
-    return open_rows.groupBy("agency").agg(
+    rows = current.select(*keep, parse_ts("created_date").alias("created"), closed.alias("_closed"), is_blank("closed_date").alias("_blank"))
+    still_open = F.col("_blank") | (F.col("_closed").isNotNull() & (F.col("_closed") > t))
+    rows = rows.filter(F.col("created").isNotNull() & (F.col("created") <= t) & still_open)
+    return rows.select(*keep, "created", exact_seconds("created", t).alias("age"))
+
+
+def open_backlog_by_agency(current: DataFrame, as_of: str = "2022-09-30T00:00:00") -> DataFrame:
+    """Requests open at `as_of` per agency, with the oldest creation time and mean age in days."""
+    return open_requests(current, as_of, "agency").groupBy("agency").agg(
         F.count(F.lit(1)).alias("open_requests"),
         F.min("created").alias("oldest_created"),
-        F.avg(age_days).cast("double").alias("mean_age_days"),
+        F.avg(F.col("age").cast("double") / F.lit(86_400.0)).cast("double").alias("mean_age_days"),
     )
 
 

@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from civicmart.plans import batches as bt
+from civicmart.plans import batches as bt, current_table
 from civicmart.plans.requests import current_requests
 from civicmart.plans.warehouse import build_warehouse, create_warehouse, publish_warehouse, read_pointer, read_published
 from civicmart.schemas import REQUEST_COLUMNS
@@ -142,6 +142,29 @@ def test_upsert_is_idempotent(spark, odd):
     assert once.count() == twice.count() == once.select("unique_key").distinct().count()
 
 
+def test_merge_rewrites_only_buckets_that_change(spark):
+    """Made-up requests: one gets a later version, one an older one, and one number is new."""
+    def rows(*values):
+        rows = [{**dict.fromkeys(REQUEST_COLUMNS), "unique_key": k, "closed_date": c, "batch_id": 5, "fetched_at": datetime.datetime(2022, 10, d), "element_index": 0} for k, c, d in values]
+        return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in REQUEST_COLUMNS) + ", batch_id bigint, fetched_at timestamp_ntz, element_index int")
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    path = os.path.join(_scratch(), "table")
+    current_table.create(rows(*[(str(k), "2022-01-05", 1) for k in range(200)]), path, buckets=16)
+    before = files()
+    landed = rows(("7", "2022-02-01", 3), ("8", "2021-12-31", 3), ("new", None, 3), (None, "2022-02-01", 3), ("", None, 3))
+    got = {r.unique_key: (r.closed_date, r.origin) for r in current_table.merge(spark, path, landed, buckets=16).collect()}
+    expected = {str(k): ("2022-01-05", "history") for k in range(200)} | {"7": ("2022-02-01", "batch"), "new": (None, "batch")}
+    assert got == expected
+    after = files()
+    assert 1 <= len({os.path.dirname(f) for f in before - after}) <= 2
+    # The same records again, and an earlier delivery of an equal version, change no file.
+    current_table.merge(spark, path, landed.union(rows(("7", "2022-02-01", 2))), buckets=16)
+    assert files() == after
+
+
 def test_csv_round_trip_keeps_awkward_values(spark):
     # Made-up rows for the test: commas, quotes, newlines, spaces, accents, leading zeros, a header-like row.
     awkward = ['a,b', 'say "hi"', "line1\nline2", "  padded  ", "Ñandú", "00501", "", None]
