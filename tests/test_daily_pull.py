@@ -105,6 +105,11 @@ def test_recurring_problems_match_all_pairs(spark):
     assert got == expected and 0 < sum(r for _, r in got.values()) < sum(n for n, _ in got.values())
 
 
+def test_requests_of_a_busy_place_are_not_gathered_in_one_value(spark):
+    plan = recurring_problems_by_agency(current_requests(_requests(spark, [])))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "collect_list" not in plan
+
+
 def test_locations_are_own_filled_or_missing(spark):
     rows = [
         ("10001", "Bronx ", "A", "01 X"), ("10001-1234", "QUEENS", "b", "01 X"), ("10001.0", "unspecified", "", "01 x "), ("10002", None, None, "02 X"),
