@@ -92,15 +92,17 @@ class _HttpPager:
 
 class _FilePager(_HttpPager):
     """Answers the same slice queries from JSON-lines files laid out as
-    `<base>/<dataset>/day=YYYY-MM-DD/*.json`, reading only the days its slice touches."""
+    `<base>/<dataset>/day=YYYY-MM-DD/*.json`, reading only the days its slice touches.
+
+    Days are answered one after the other, and a day is held as text until its pages are due."""
 
     def pages(self, lo: str, hi: str):
         folder = os.path.join(urllib.parse.urlparse(self.base).path, self.dataset)
-        rows = []
         for sub in sorted(os.listdir(folder)):
             day = sub[4:] if sub.startswith("day=") else None
             if day is None or not (lo[:10] <= day <= hi[:10]):
                 continue
+            held = []
             for name in sorted(os.listdir(os.path.join(folder, sub))):
                 if not name.endswith(".json"):
                     continue
@@ -108,10 +110,10 @@ class _FilePager(_HttpPager):
                     for line in f:
                         r = json.loads(line)
                         if lo <= (r.get("created_date") or "")[:19] < hi:
-                            rows.append(r)
-        rows.sort(key=lambda r: (r.get("created_date") or "", r.get("unique_key") or ""))
-        for i in range(0, len(rows), self.page_size):
-            yield rows[i : i + self.page_size]
+                            held.append((r.get("created_date") or "", r.get("unique_key") or "", line))
+            held.sort(key=lambda r: r[:2])
+            for i in range(0, len(held), self.page_size):
+                yield [json.loads(line) for _, _, line in held[i : i + self.page_size]]
 
 
 class _Reader(DataSourceReader):

@@ -60,6 +60,18 @@ def test_pager_asks_for_whole_slices_until_a_short_page(monkeypatch):
     assert asked == [("created_date >= '2022-01-01T00:00:00' AND created_date < '2022-01-02T00:00:00'", "made-up", 150.0)] * 3
 
 
+def test_file_pages_come_day_by_day_in_order(tmp_path):
+    """A later day is not read before the pages of the earlier ones are taken."""
+    for day, keys in (("2022-01-01", "31"), ("2022-01-02", "2")):
+        folder = tmp_path / "d" / f"day={day}"
+        folder.mkdir(parents=True)
+        (folder / "a.json").write_text("".join(json.dumps({"unique_key": k, "created_date": f"{day}T00:00:00"}) + "\n" for k in keys))
+    pages = api._FilePager({"base_url": f"file://{tmp_path}", "dataset": "d", "page_size": "5"}).pages("2022-01-01T00:00:00", "2022-01-03T00:00:00")
+    assert [r["unique_key"] for r in next(pages)] == ["1", "3"]
+    (tmp_path / "d" / "day=2022-01-02" / "a.json").write_text(json.dumps({"unique_key": "4", "created_date": "2022-01-02T00:00:00"}))
+    assert [[r["unique_key"] for r in page] for page in pages] == [["4"]]
+
+
 def test_published_tables_have_the_declared_form_whatever_arrives(spark, odd, tmp_path):
     wh = build_warehouse(spark.read.parquet(f"{odd}/service_requests.parquet").limit(200), spark.createDataFrame([], STAGING_SCHEMA))
     wrong = wh["dim_agency"].select(F.lit(7).alias("more"), F.repeat(F.coalesce("agency_name", F.lit("é")), F.lit(90)).alias("agency_name"), F.lit(123456789).alias("agency_code"), F.col("agency_id").cast("string"))
