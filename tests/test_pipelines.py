@@ -182,6 +182,13 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
+def test_csv_round_trip_keeps_rows_without_text(spark):
+    one = ["1"] + [None] * (len(REQUEST_COLUMNS) - 1)
+    df = spark.createDataFrame([one, [None] * len(one), [""] * len(one)], ", ".join(f"{c} string" for c in REQUEST_COLUMNS))
+    back = export_history_csv(spark, df, os.path.join(_scratch(), "csv"))
+    assert sorted(r.unique_key or "" for r in back.collect()) == ["", "", "1"]
+
+
 def test_half_written_pointer_keeps_previous_version(spark, monkeypatch):
     root = _scratch()
     first = create_warehouse(spark, root)
