@@ -182,6 +182,25 @@ def test_number_dense_matches_row_number(spark):
     assert dense.count() == 5000
 
 
+def _fitted_on(monkeypatch, fit, job, current):
+    """The files that hold the rows which `job` fits its model on."""
+    class Fitted(Exception):
+        pass
+
+    def stop(train, *_):
+        raise Fitted(train)
+
+    monkeypatch.setattr(models, fit, stop)
+    with pytest.raises(Fitted) as found:
+        job(current)
+    return found.value.args[0].inputFiles()
+
+
+def test_time_to_close_is_fitted_on_stored_features(history, monkeypatch):
+    files = _fitted_on(monkeypatch, "_fit_time_to_close", models.predict_time_to_close, current_requests(history))
+    assert files and all("/steps/" in f for f in files)
+
+
 def test_time_to_close_model_beats_constant_on_held_out(current):
     _, scored = models.time_to_close_model(current, max_iter=15)
     stats = scored.select(
