@@ -201,6 +201,11 @@ def test_time_to_close_is_fitted_on_stored_features(history, monkeypatch):
     assert files and all("/steps/" in f for f in files)
 
 
+def test_complaint_type_is_fitted_on_stored_rows(history, monkeypatch):
+    files = _fitted_on(monkeypatch, "_fit_complaint_type", models.classify_complaint_type, current_requests(history))
+    assert files and all("/steps/" in f for f in files)
+
+
 def test_time_to_close_model_beats_constant_on_held_out(current):
     _, scored = models.time_to_close_model(current, max_iter=15)
     stats = scored.select(
