@@ -235,6 +235,11 @@ def test_geo_zones_assign_each_point_to_its_nearest_centroid(current):
     assert zones.agg(F.sum("requests")).collect()[0][0] == assigned.count()
 
 
+def test_geo_zones_compare_centroids_in_compiled_expressions(current):
+    _, assigned = models.geo_zones(current, k=2, rounds=1)
+    assert "lambda" not in assigned._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_weekday_forecast_beats_flat_mean_on_held_out(current):
     series = models.daily_series(current).cache()
     end = series.agg(F.max("day")).collect()[0][0]
