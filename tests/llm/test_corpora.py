@@ -91,6 +91,18 @@ def test_lines_with_and_without_spaces_find_their_near_copies(spark):
     assert removed <= expected and len(removed) >= 0.97 * len(expected) and len(expected) > 400
 
 
+def test_near_copies_among_many_lines_with_one_passage_are_found(spark):
+    """Made-up lines that share most of their text, but too little to be alike; some have a copy with two edits."""
+    draw = random.Random(7)
+    passage = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=90))
+    ends = ["".join(chr(draw.randrange(0x4E00, 0x9E00)) for _ in range(12)) for _ in range(400)]
+    ends += [f"{e[:3]}~{e[4:9]}~{e[10:]}" for e in ends[:60]]
+    texts = [passage + e for e in ends]
+    component = brute_force.components([frozenset(_shingles(t)) for t in texts])
+    found = lines.deduplicate(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).filter("n_removed > 0").collect()
+    assert {r.doc_id for r in found} == {i for i, c in enumerate(component) if c != i} == set(range(400, 460))
+
+
 def test_mixing_keeps_columns_of_any_name(spark):
     rows = [(i, "two words", "a", i, -i, "x") for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight long, _class long, n string")
