@@ -269,6 +269,11 @@ def test_fact_plan_uses_broadcast_lookups_and_no_python(spark, sf001):
     assert build_warehouse(reqs, staging)["fact_table"].count() > 0
 
 
+def test_current_requests_moves_rows_once(history):
+    plan = current_requests(history)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_every_open_request_gets_a_prediction(spark, odd):
     current = current_requests(spark.read.parquet(f"{odd}/service_requests.parquet")).cache()
     still_open = request_durations(current).filter("state = 'open'").count()
