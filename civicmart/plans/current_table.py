@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.plans.batches import delivered_rows, history_rows, latest_version
+from civicmart.plans.batches import delivered_rows, delivery_rank, history_rows, latest_version
 from civicmart.session import written
 
 BUCKETS = 64  # a table keeps the number of buckets that it was created with
@@ -36,14 +36,17 @@ def merge(spark: SparkSession, path: str, records: DataFrame, buckets: int = BUC
     New numbers are inserted. A record replaces its number's row when it was closed later, or
     closed at the same time and delivered later. Records without a number are left out.
     """
-    new = written(delivered_rows(records).withColumn("bucket", _bucket(buckets)))
+    new = written(latest_version(delivered_rows(records)).withColumn("bucket", _bucket(buckets)))
     schema = new.schema
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most `buckets` numbers
     stored = spark.read.schema(schema).parquet(path).filter(F.col("bucket").isin(touched))
-    both = stored.withColumn("known", F.lit(True)).unionByName(new.withColumn("known", F.lit(False)))
-    # Written before any bucket is replaced, as it is made from the same buckets.
-    merged = written(latest_version(both, "known").withColumn("bucket", _bucket(buckets)))
-    changed = [r.bucket for r in merged.filter("not known").select("bucket").distinct().collect()]
+    # Only numbers and ranks are compared; whole rows move once, when their bucket is rewritten.
+    known = stored.select("unique_key", delivery_rank().alias("known"))
+    won = new.join(known, "unique_key", "left").filter(F.col("known").isNull() | (delivery_rank() > F.col("known")))
+    won = written(won.select(*new.columns))
+    changed = [r.bucket for r in won.select("bucket").distinct().collect()]
     if changed:
-        _write(merged.filter(F.col("bucket").isin(changed)).drop("known"), path)
+        kept = stored.filter(F.col("bucket").isin(changed)).join(won.select("unique_key"), "unique_key", "left_anti")
+        # Buckets are replaced when all new files are written, so they can be read until then.
+        _write(kept.unionByName(won), path)
     return spark.read.schema(schema).parquet(path)
