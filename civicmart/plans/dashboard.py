@@ -10,6 +10,7 @@ from civicmart.plans.batches import history_with_batches, latest_fetch_records
 from civicmart.plans.income import newest_income
 from civicmart.plans.warehouse import Warehouse, publish_warehouse, read_published, warehouse_of
 from civicmart.schemas import REQUEST_COLUMNS
+from civicmart.session import written
 
 
 def flat_table(wh: Warehouse) -> DataFrame:
@@ -41,7 +42,9 @@ def flat_table(wh: Warehouse) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, history: DataFrame, batches: DataFrame, pages: DataFrame, root: str) -> DataFrame:
     """Add the landed requests to the history, take the newest income page, rebuild the warehouse and
     publish its seven tables and the flat table together; the flat table read back."""
-    requests = history_with_batches(history, latest_fetch_records(batches)).select(*REQUEST_COLUMNS)
-    wh = warehouse_of(requests, newest_income(pages))
+    # Several tables are made from the landed records and from the incidents, so both are stored once.
+    landed = written(latest_fetch_records(batches).select(*REQUEST_COLUMNS, "batch_id"))
+    wh = warehouse_of(history_with_batches(history, landed).select(*REQUEST_COLUMNS), newest_income(pages))
+    wh.tables["dim_incident"] = written(wh["dim_incident"])
     publish_warehouse(spark, wh, root, extra={"dashboard": flat_table(wh)})
     return read_published(spark, root)["dashboard"]
