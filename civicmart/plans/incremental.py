@@ -25,8 +25,8 @@ from civicmart.functions import fold_key, is_blank, minutes_between, parse_ts, r
 from civicmart.operators.lookup import lookup_folded
 from civicmart.operators.members import distinct_folded
 from civicmart.plans import warehouse as wh
-from civicmart.schemas import AGENCY_CODE_WIDTH, TEXT_WIDTH
-from civicmart.session import checkpoint_root
+from civicmart.schemas import AGENCY_CODE_WIDTH, REQUEST_COLUMNS, TEXT_WIDTH
+from civicmart.session import written
 
 STATE_TABLES = ["fact_base", "agency_pairs", "incident_latest"]
 _LOOKUPS = [("agency", "agency"), ("borough", "borough"), ("city", "district"), ("incident_zip", "zipcode")]
@@ -51,12 +51,11 @@ def fact_base(requests: DataFrame) -> DataFrame:
 
 
 def _materialize(state: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Checkpoint each state table once: it is read by several dimensions, the fact and its own write."""
-    return {k: v.checkpoint(eager=True) for k, v in state.items()}
+    """Store each state table once: it is read by several dimensions, the fact and its own write."""
+    return {k: written(v) for k, v in state.items()}
 
 
 def build_state(requests: DataFrame) -> dict[str, DataFrame]:
-    checkpoint_root(requests.sparkSession)
     return _materialize({
         "fact_base": fact_base(requests),
         "agency_pairs": requests.select("agency", "agency_name").distinct(),
@@ -135,6 +134,7 @@ def full_refresh_with_state(spark: SparkSession, requests: DataFrame, staging: D
 def incremental_refresh(spark: SparkSession, root: str, records: DataFrame, staging: DataFrame) -> str:
     """Merge newly landed records into the published state and publish all seven tables and
     the new state as the next version; the previous version stays readable until then."""
+    records = written(records.select(*REQUEST_COLUMNS))  # read for each state table
     state = merge_state(read_state(spark, root), records)
     return wh.publish_warehouse(spark, warehouse_from_state(state, staging), root, extra=_state_tables(state))
 

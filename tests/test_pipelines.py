@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from civicmart.plans import batches as bt, current_table
+from civicmart.plans import batches as bt, current_table, dashboard, incremental
 from civicmart.plans.requests import current_requests
 from civicmart.plans.warehouse import build_warehouse, create_warehouse, publish_warehouse, read_pointer, read_published
 from civicmart.schemas import REQUEST_COLUMNS
@@ -142,6 +142,26 @@ def test_upsert_is_idempotent(spark, odd):
     assert once.count() == twice.count() == once.select("unique_key").distinct().count()
 
 
+@pytest.mark.parametrize("module, step, at", [(dashboard, "warehouse_of", 0), (incremental, "merge_state", 1)])
+def test_landed_pages_are_parsed_once(spark, odd, monkeypatch, module, step, at):
+    """The step that makes several tables from landed records gets them stored, not to be parsed for each."""
+    class Reached(Exception):
+        pass
+
+    def stop(*args):
+        raise Reached(args[at])
+
+    table = lambda name: spark.read.parquet(os.path.join(odd, f"{name}.parquet"))
+    monkeypatch.setattr(module, step, stop)
+    monkeypatch.setattr(incremental, "read_state", lambda *_: {})
+    with pytest.raises(Reached) as found:
+        if module is dashboard:
+            dashboard.refresh_dashboard(spark, table("service_requests"), table("request_batches"), table("income_pages"), _scratch())
+        else:
+            incremental.incremental_refresh(spark, _scratch(), bt.latest_fetch_records(table("request_batches")), table("income_staging"))
+    assert "MapInArrow" not in found.value.args[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_rewrites_only_buckets_that_change(spark):
     """Made-up requests: one gets a later version, one an older one, and one number is new."""
     def rows(*values):
