@@ -270,7 +270,8 @@ def test_fact_plan_uses_broadcast_lookups_and_no_python(spark, sf001):
 
 
 def test_current_requests_moves_rows_once(history):
-    plan = current_requests(history)._jdf.queryExecution().executedPlan().toString()
+    rows = history.filter("agency is not null")  # not the rows whose current requests other tests cache
+    plan = current_requests(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
 
 
