@@ -71,6 +71,17 @@ def _shingles(line: str) -> set[str]:
     return {line[i : i + 6] for i in range(len(line) - 5)}
 
 
+def test_only_lines_with_candidates_are_stored_as_text(spark, monkeypatch):
+    """Made-up lines, of which two are near copies."""
+    stored, written = [], lines.written
+    monkeypatch.setattr(lines, "written", lambda df: stored.append(written(df)) or stored[-1])
+    near = [f"The harbour office opens at nine and closes at five on all working days of the year 202{i}" for i in range(2)]
+    texts = [*near, "Nothing else here reads like this", "A line of its own about pears and plums"]
+    removed = lines.deduplicate(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).filter("n_removed > 0").collect()
+    assert [r.doc_id for r in removed] == [1]
+    assert {r.line for table in stored if "line" in table.columns for r in table.collect()} == set(near)
+
+
 def test_lines_with_and_without_spaces_find_their_near_copies(spark):
     """Edited copies of made-up sentences, addresses and Chinese signs, all with one beginning."""
     draw = random.Random(6)
